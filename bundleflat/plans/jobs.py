@@ -8,12 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bundleflat.operators import admission, deliveries, flatten, locations
+from bundleflat.operators import admission, clinical, deliveries, flatten, locations, operations, resources
 from bundleflat.plans import process, tables
 from bundleflat.sources import jdbc
 from bundleflat.sources import objects as store
 from bundleflat.sources.jdbc import JdbcTarget
-from bundleflat.session import cut_lineage
+from bundleflat.session import cut_lineage, scratch_path
 
 
 def flatten_bundles(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,3 +104,172 @@ def count_published_rows(spark: SparkSession, target: JdbcTarget) -> DataFrame:
 def preview_flat_rows(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """Up to ``n`` flat rows for a quick look; which rows is not fixed."""
     return flatten_bundles(spark, folder).limit(n)
+
+
+def _latest(spark: SparkSession, folder: str) -> DataFrame:
+    return resources.latest_resources(resources.current_occurrences(tables.objects(spark, folder)))
+
+
+def _latest_shared(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest resources materialised once, for jobs that read several typed tables."""
+    return cut_lineage(_latest(spark, folder))
+
+
+def dedupe_resources(spark: SparkSession, folder: str) -> DataFrame:
+    return resources.dedupe_resources(_latest(spark, folder))
+
+
+def patients_table(spark: SparkSession, folder: str) -> DataFrame:
+    return resources.patients_table(_latest(spark, folder))
+
+
+def encounters_table(spark: SparkSession, folder: str) -> DataFrame:
+    return resources.encounters_table(_latest(spark, folder))
+
+
+def observations_table(spark: SparkSession, folder: str) -> DataFrame:
+    return resources.observations_table(_latest(spark, folder))
+
+
+def clinical_events_table(spark: SparkSession, folder: str) -> DataFrame:
+    return resources.clinical_events_table(_latest(spark, folder))
+
+
+def redelivered_resources(spark: SparkSession, folder: str) -> DataFrame:
+    return resources.redelivered_resources(resources.current_occurrences(tables.objects(spark, folder)))
+
+
+def resources_per_sender_type(spark: SparkSession, folder: str) -> DataFrame:
+    return resources.resources_per_sender_type(_latest(spark, folder))
+
+
+def resolve_patient_references(spark: SparkSession, folder: str) -> DataFrame:
+    return resources.patient_references(tables.objects(spark, folder))
+
+
+def observation_code_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return clinical.observation_code_stats(observations_table(spark, folder))
+
+
+def encounter_duration_by_class(spark: SparkSession, folder: str) -> DataFrame:
+    return clinical.encounter_duration_by_class(encounters_table(spark, folder))
+
+
+def condition_prevalence(spark: SparkSession, folder: str) -> DataFrame:
+    return clinical.condition_prevalence(clinical_events_table(spark, folder))
+
+
+def patients_by_age_band(spark: SparkSession, folder: str) -> DataFrame:
+    return clinical.patients_by_age_band(patients_table(spark, folder))
+
+
+def top_medications_per_sender(spark: SparkSession, folder: str) -> DataFrame:
+    latest = _latest_shared(spark, folder)
+    return clinical.top_medications_per_sender(
+        resources.clinical_events_table(latest), resources.patients_table(latest)
+    )
+
+
+def daily_observation_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return clinical.daily_observation_counts(observations_table(spark, folder))
+
+
+def patient_summary(spark: SparkSession, folder: str) -> DataFrame:
+    latest = _latest_shared(spark, folder)
+    return clinical.patient_summary(
+        resources.patients_table(latest),
+        resources.encounters_table(latest),
+        resources.observations_table(latest),
+        resources.clinical_events_table(latest),
+    )
+
+
+def latest_observation_per_patient_code(spark: SparkSession, folder: str) -> DataFrame:
+    return clinical.latest_observation_per_patient_code(observations_table(spark, folder))
+
+
+def patient_encounter_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    return clinical.patient_encounter_timeline(encounters_table(spark, folder))
+
+
+def observation_value_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return clinical.observation_value_changes(observations_table(spark, folder))
+
+
+def encounter_observation_counts(spark: SparkSession, folder: str) -> DataFrame:
+    latest = _latest_shared(spark, folder)
+    return clinical.encounter_observation_counts(
+        resources.encounters_table(latest), resources.observations_table(latest)
+    )
+
+
+def approx_distinct_patients_per_sender(spark: SparkSession, folder: str) -> DataFrame:
+    return clinical.approx_distinct_patients_per_sender(resources.current_occurrences(tables.objects(spark, folder)))
+
+
+def approx_observation_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return clinical.approx_observation_value_quantiles(observations_table(spark, folder))
+
+
+def sender_delivery_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.sender_delivery_daily(tables.objects(spark, folder), tables.senders(spark, folder))
+
+
+def sender_quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.sender_quality_scorecard(tables.objects(spark, folder), tables.senders(spark, folder))
+
+
+def verify_object_digests(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.verify_object_digests(tables.objects(spark, folder))
+
+
+def duplicate_bodies(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.duplicate_bodies(tables.objects(spark, folder))
+
+
+def ambiguous_location_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.ambiguous_location_prefixes(tables.objects(spark, folder))
+
+
+def _verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    from bundleflat.operators.batches import request_verdicts
+
+    return cut_lineage(request_verdicts(tables.objects(spark, folder), tables.process_requests(spark, folder)))
+
+
+def late_arrivals_after_processing(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.late_arrivals(tables.objects(spark, folder), _verdicts(spark, folder))
+
+
+def process_outcomes_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.process_outcomes_daily(_verdicts(spark, folder))
+
+
+def unprocessed_folders(spark: SparkSession, folder: str) -> DataFrame:
+    objects = tables.objects(spark, folder)
+    return operations.unprocessed_folders(objects, admission.gate_batches(objects), _verdicts(spark, folder))
+
+
+def resource_type_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.resource_type_profile(flatten_bundles(spark, folder))
+
+
+def narrative_plain_text(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.narrative_plain_text(flatten_with_lineage(spark, folder))
+
+
+def narrative_length_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.narrative_length_profile(flatten_with_lineage(spark, folder))
+
+
+def quarantine_malformed_files(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Current JSON files the flatten step cannot read, with the reason; written as a table at
+    ``out_path`` (a fresh folder under the checkpoint folder when not given) and read back."""
+    reasons = flatten.quarantine_reasons(tables.objects(spark, folder))
+    return operations.quarantine(reasons, out_path or scratch_path(spark, "quarantine"))
+
+
+def write_flat_partitioned(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Flat rows with their file written as Parquet partitioned by resource type at
+    ``out_path`` (a fresh folder under the checkpoint folder when not given), read back."""
+    return operations.write_flat_partitioned(flatten_with_lineage(spark, folder), out_path or scratch_path(spark, "flat"))
