@@ -8,7 +8,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bundleflat.operators import admission, clinical, deliveries, flatten, locations, operations, resources
+from bundleflat.operators import (
+    admission,
+    clinical,
+    deliveries,
+    flatten,
+    identity,
+    locations,
+    operations,
+    resources,
+)
 from bundleflat.plans import process, tables
 from bundleflat.sources import jdbc
 from bundleflat.sources import objects as store
@@ -273,3 +282,24 @@ def write_flat_partitioned(spark: SparkSession, folder: str, out_path: str | Non
     """Flat rows with their file written as Parquet partitioned by resource type at
     ``out_path`` (a fresh folder under the checkpoint folder when not given), read back."""
     return operations.write_flat_partitioned(flatten_with_lineage(spark, folder), out_path or scratch_path(spark, "flat"))
+
+
+def _patient_occurrences(spark: SparkSession, folder: str) -> DataFrame:
+    objects = tables.objects(spark, folder)
+    occ = resources.entry_occurrences(objects).where(F.col("resource_type") == "Patient")
+    return store.keep_current(occ, objects)
+
+
+def link_patient_identities(spark: SparkSession, folder: str) -> DataFrame:
+    return identity.link_patient_identities(_patient_occurrences(spark, folder))
+
+
+def person_level_summary(spark: SparkSession, folder: str) -> DataFrame:
+    latest = _latest_shared(spark, folder)
+    persons = identity.link_patient_identities(_patient_occurrences(spark, folder))
+    return identity.person_level_summary(
+        persons,
+        resources.patients_table(latest),
+        resources.encounters_table(latest),
+        resources.observations_table(latest),
+    )
