@@ -17,11 +17,13 @@ from bundleflat.operators import (
     locations,
     operations,
     resources,
+    structure,
 )
-from bundleflat.plans import process, tables
+from bundleflat.plans import incremental, process, tables
 from bundleflat.sources import jdbc
 from bundleflat.sources import objects as store
 from bundleflat.sources.jdbc import JdbcTarget
+from bundleflat.sources.keyed import BucketedTable
 from bundleflat.session import cut_lineage, scratch_path
 
 
@@ -303,3 +305,52 @@ def person_level_summary(spark: SparkSession, folder: str) -> DataFrame:
         resources.encounters_table(latest),
         resources.observations_table(latest),
     )
+
+
+def upsert_resources_table(
+    spark: SparkSession, folder: str, table_path: str | None = None, n_batches: int = 4
+) -> DataFrame:
+    """Maintain the keyed resource table by merging the delivered versions batch by batch in
+    arrival (``object_id``) order; returns the table after the last merge."""
+    objects = tables.objects(spark, folder)
+    table = BucketedTable(spark, table_path or scratch_path(spark, "resources"), "resource_id")
+    cuts = objects.approxQuantile("object_id", [i / n_batches for i in range(1, n_batches)], 0.0)
+    lower = None
+    for upper in [*cuts, None]:
+        batch = objects
+        if lower is not None:
+            batch = batch.where(F.col("object_id") > F.lit(lower))
+        if upper is not None:
+            batch = batch.where(F.col("object_id") <= F.lit(upper))
+        incremental.merge_resource_batch(batch, table)
+        lower = upper
+    return incremental.resource_table(table)
+
+
+def _current_raw_occurrences(spark: SparkSession, folder: str) -> DataFrame:
+    objects = tables.objects(spark, folder)
+    return store.keep_current(resources.entry_occurrences(objects), objects)
+
+
+def resource_path_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Every scalar leaf of every current resource as ``(resource, path, kind, value)``."""
+    return structure.resource_path_values(_current_raw_occurrences(spark, folder))
+
+
+def field_shape_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return structure.field_shape_conflicts(_current_raw_occurrences(spark, folder))
+
+
+def infer_bundle_schema(spark: SparkSession, folder: str) -> DataFrame:
+    objects = tables.objects(spark, folder)
+    bundles = store.keep_current(flatten.explode_bundles(flatten.parsed_bodies(objects)), objects)
+    return structure.infer_bundle_schema(bundles, _current_raw_occurrences(spark, folder))
+
+
+def typed_tables_from_path_map(spark: SparkSession, folder: str, resource_type: str = "Observation") -> DataFrame:
+    """The typed table of ``resource_type`` built from the default path map."""
+    return structure.typed_tables_from_path_map(_current_raw_occurrences(spark, folder))[resource_type]
+
+
+def validate_resource_conformance(spark: SparkSession, folder: str) -> DataFrame:
+    return structure.conformance_violations(_current_raw_occurrences(spark, folder))
