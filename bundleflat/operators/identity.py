@@ -23,28 +23,45 @@ MAX_ITERATIONS = 64
 
 def patient_links(occurrences: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(nodes, edges)`` from raw occurrences (``resource_type``, ``resource_id``,
-    ``resource``): nodes ``id``; undirected edges ``src, dst`` with ``src != dst``."""
-    pats = occurrences.where(F.col("resource_type") == "Patient").select(
-        F.col("resource_id").alias("id"), F.col("resource").alias("r")
+    ``resource``): nodes ``id``; undirected edges ``src, dst`` with ``src != dst``.
+
+    The identifiers and link targets of every Patient occurrence are extracted in one pass
+    and materialised, so the bodies are parsed once however often the links are used.
+    """
+    def identifier(i: Column) -> Column:
+        return F.named_struct(
+            F.lit("system"),
+            jb.v_string(i, "$.system"),
+            F.lit("value"),
+            F.replace(jb.v_string(i, "$.value"), F.lit(" "), F.lit("")),
+        )
+
+    pats = cut_lineage(
+        occurrences.where(F.col("resource_type") == "Patient").select(
+            F.col("resource_id").alias("id"),
+            F.transform(F.try_variant_get("resource", "$.identifier", "array<variant>"), identifier).alias("idents"),
+            F.transform(
+                F.try_variant_get("resource", "$.link", "array<variant>"),
+                lambda link: jb.v_strict_string(link, "$.other.reference"),
+            ).alias("refs"),
+        ),
+        "patients",
     )
     nodes = pats.select("id").distinct()
-    idents = pats.select(
-        "id", F.explode(F.try_variant_get("r", "$.identifier", "array<variant>")).alias("i")
-    ).select(
-        "id",
-        jb.v_string(F.col("i"), "$.system").alias("system"),
-        F.replace(jb.v_string(F.col("i"), "$.value"), F.lit(" "), F.lit("")).alias("value"),
-    ).where(F.col("system").isNotNull() & F.col("value").isNotNull())
-    members = idents.distinct()
+    members = (
+        pats.select("id", F.explode("idents").alias("i"))
+        .select("id", F.col("i.system").alias("system"), F.col("i.value").alias("value"))
+        .where(F.col("system").isNotNull() & F.col("value").isNotNull())
+        .distinct()
+    )
     hubs = members.groupBy("system", "value").agg(F.min("id").alias("hub"))
     star = members.join(hubs, ["system", "value"]).select(F.col("id").alias("src"), F.col("hub").alias("dst"))
-    linked = pats.select(
-        "id", F.explode(F.try_variant_get("r", "$.link", "array<variant>")).alias("l")
-    ).select(
-        F.col("id").alias("src"), jb.v_strict_string(F.col("l"), "$.other.reference").alias("ref")
-    ).where(F.col("ref").startswith("Patient/")).select(
-        "src", F.substring("ref", len("Patient/") + 1, 1 << 30).alias("dst")
-    ).join(nodes.select(F.col("id").alias("dst")), "dst", "left_semi")
+    linked = (
+        pats.select(F.col("id").alias("src"), F.explode("refs").alias("ref"))
+        .where(F.col("ref").startswith("Patient/"))
+        .select("src", F.substring("ref", len("Patient/") + 1, 1 << 30).alias("dst"))
+        .join(nodes.select(F.col("id").alias("dst")), "dst", "left_semi")
+    )
     edges = star.unionByName(linked).where(F.col("src") != F.col("dst"))
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     return nodes, both
@@ -56,7 +73,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
     Each round gives every node the smallest label among itself and its neighbours, then
     jumps each label to its own label.  Rounds stop when no label changes.
     """
-    labels = cut_lineage(nodes.select("id", F.col("id").alias("label")))
+    edges = cut_lineage(edges, "edges")
+    labels = cut_lineage(nodes.select("id", F.col("id").alias("label")), "labels")
     for _ in range(max_iterations):
         offered = edges.join(labels.select(F.col("id").alias("src"), "label"), "src").select(
             F.col("dst").alias("id"), "label"
@@ -66,7 +84,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
             smallest.join(smallest.select(F.col("id").alias("label"), F.col("label").alias("label2")), "label", "left")
             .select("id", F.least("label", F.coalesce("label2", "label")).alias("label"))
         )
-        nxt = cut_lineage(jumped)
+        nxt = cut_lineage(jumped, "labels")
         changed = nxt.join(labels.select("id", F.col("label").alias("before")), "id").where(
             F.col("label") != F.col("before")
         ).limit(1).count()

@@ -71,15 +71,27 @@ def entry_occurrences(objects: DataFrame) -> DataFrame:
     ``object_id, object_key, uploaded_at, bundle_index, entry_index, full_url, resource,
     resource_type, resource_id, patients, encounters``."""
     bundles = explode_bundles(parsed_bodies(objects))
-    entries = jb.entry_array(F.col("bundle"))
-    with_refs = bundles.select(
+    # Per-bundle values are computed in their own projection below the explode; in the same
+    # select as a generator they would be evaluated once per exploded entry.
+    per_bundle = bundles.select(
         "object_id",
         "object_key",
         "uploaded_at",
         F.col("bundle_index").cast("int").alias("bundle_index"),
-        _typed_refs(entries, "Patient").alias("patients"),
-        _typed_refs(entries, "Encounter").alias("encounters"),
-        F.posexplode(entries).alias("entry_index", "entry"),
+        jb.entry_array(F.col("bundle")).alias("entries"),
+    ).select(
+        "*",
+        _typed_refs(F.col("entries"), "Patient").alias("patients"),
+        _typed_refs(F.col("entries"), "Encounter").alias("encounters"),
+    )
+    with_refs = per_bundle.select(
+        "object_id",
+        "object_key",
+        "uploaded_at",
+        "bundle_index",
+        "patients",
+        "encounters",
+        F.posexplode("entries").alias("entry_index", "entry"),
     )
     occ = with_refs.select(
         "object_id",
