@@ -12,7 +12,6 @@ three light columns; bodies are not shuffled to find out which version is curren
 
 from __future__ import annotations
 
-import re
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,28 +39,22 @@ def read_object_folder(spark: SparkSession, root: str, declared: DataFrame | Non
 
     ``object_key`` is the path relative to ``root``.  File systems keep one version per path,
     so ``object_id`` is a hash of the key and ``uploaded_at`` the modification time.  The
-    declared content type comes from ``declared(object_key, content_type)`` when given; a file
+    declared content type comes from ``declared(key, content_type)`` when given; a file
     missing from it has a null type.  Zero-byte files are listed like any other.
     """
-    base = re.sub(r"^file:(//)?", "", root.rstrip("/"))
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    path = F.regexp_replace(F.col("path"), "^file:(//)?", "")
-    key = F.substring(path, len(base) + 2, 1 << 30)
-    out = files.select(
-        F.xxhash64(key).alias("object_id"),
-        key.alias("object_key"),
-        F.col("length").alias("size_bytes"),
-        F.col("content"),
-        F.lit(None).cast("string").alias("content_type"),
-        F.col("modificationTime").alias("uploaded_at"),
+    from bundleflat.sources.bundle_files import read_files
+
+    files = read_files(spark, root, declared=declared)
+    return files.select(
+        F.xxhash64("key").alias("object_id"),
+        F.col("key").alias("object_key"),
+        F.col("size").alias("size_bytes"),
+        "content",
+        "content_type",
+        F.col("modified_at").alias("uploaded_at"),
         F.concat(F.lit('"'), F.md5("content"), F.lit('"')).alias("etag"),
         F.lit(None).cast("string").alias("storage_class"),
     )
-    if declared is not None:
-        out = out.drop("content_type").join(
-            declared.select("object_key", "content_type"), "object_key", "left"
-        ).select(*OBJECT_COLUMNS)
-    return out
 
 
 # Offsets that make both parts of a version rank non-negative: timestamps of years 1 to 9999
