@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bundleflat.session import spread_small_input
 from bundleflat.sources.objects import read_object_table
 
 
@@ -16,7 +17,7 @@ def table_path(folder: str, name: str) -> str:
 
 
 def objects(spark: SparkSession, folder: str) -> DataFrame:
-    return read_object_table(spark, table_path(folder, "delivered_objects"))
+    return spread_small_input(read_object_table(spark, table_path(folder, "delivered_objects")))
 
 
 def upload_requests(spark: SparkSession, folder: str) -> DataFrame:

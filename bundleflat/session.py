@@ -56,3 +56,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
+
+    Parsing bodies is CPU-bound, and a small table stored as one or two row groups would
+    otherwise be parsed by one or two tasks.  Large inputs have many more splits than cores
+    and are returned untouched, so no large input is ever reshuffled by this step.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
