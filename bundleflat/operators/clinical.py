@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bundleflat.functions.instants import hours_between, utc_date
+from bundleflat.operators.ordered import position_and_previous
 
 
 def observation_code_stats(observations: DataFrame) -> DataFrame:
@@ -158,40 +159,42 @@ def latest_observation_per_patient_code(observations: DataFrame) -> DataFrame:
 def patient_encounter_timeline(encounters: DataFrame) -> DataFrame:
     """Each patient's encounters in time order with sequence number and gap.
 
-    The window is partitioned by patient: one patient's encounters are one sorted run,
-    bounded by a person's care history rather than by the size of the data.
+    Ordering uses range-partitioned slices stitched at their edges, so a patient with a very
+    long history is spread over several tasks instead of being sorted in one.
     """
-    enc = encounters.where(F.col("patient_id").isNotNull() & F.col("start_at").isNotNull())
-    w = Window.partitionBy("patient_id").orderBy("start_at", "encounter_id")
-    prev_start = F.lag("start_at").over(w)
-    return enc.select(
+    enc = encounters.where(F.col("patient_id").isNotNull() & F.col("start_at").isNotNull()).select(
+        "patient_id", "encounter_id", "start_at"
+    )
+    steps = position_and_previous(enc, ["patient_id"], ["start_at", "encounter_id"], ["encounter_id", "start_at"])
+    return steps.select(
         "patient_id",
         "encounter_id",
         "start_at",
-        F.row_number().over(w).cast("int").alias("seq"),
-        F.lag("encounter_id").over(w).alias("prev_encounter_id"),
-        hours_between(F.col("start_at"), prev_start).alias("gap_hours"),
+        "seq",
+        F.col("prev_encounter_id").alias("prev_encounter_id"),
+        hours_between(F.col("start_at"), F.col("prev_start_at")).alias("gap_hours"),
     )
 
 
 def observation_value_changes(observations: DataFrame) -> DataFrame:
+    """Change of each numeric observation from the same patient's previous value of the same
+    code; ordered in range-partitioned slices, so a busy (patient, code) is not one task."""
     obs = observations.where(
         F.col("patient_id").isNotNull()
         & F.col("code").isNotNull()
         & F.col("effective_at").isNotNull()
         & F.col("value").isNotNull()
-    )
-    w = Window.partitionBy("patient_id", "code").orderBy("effective_at", "observation_id")
-    prev_value = F.lag("value").over(w)
-    return obs.select(
+    ).select("observation_id", "patient_id", "code", "effective_at", "value")
+    steps = position_and_previous(obs, ["patient_id", "code"], ["effective_at", "observation_id"], ["value", "effective_at"])
+    return steps.select(
         "observation_id",
         "patient_id",
         "code",
         "effective_at",
         "value",
-        prev_value.alias("prev_value"),
-        (F.col("value") - prev_value).alias("delta"),
-        hours_between(F.col("effective_at"), F.lag("effective_at").over(w)).alias("hours_since_prev"),
+        F.col("prev_value"),
+        (F.col("value") - F.col("prev_value")).alias("delta"),
+        hours_between(F.col("effective_at"), F.col("prev_effective_at")).alias("hours_since_prev"),
     )
 
 
