@@ -127,3 +127,14 @@ def upload_sessions(requests: DataFrame, gap_minutes: float = 30.0, bucket_minut
         F.count(F.lit(1)).cast("bigint").alias("n_requests"),
         F.count_if("rejected").cast("bigint").alias("n_rejected"),
     ).drop("session")
+
+
+def check_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Adds ``status`` to ``folder_name, file_name`` rows: ``missing_field``, ``invalid_path``
+    or ``ok``."""
+    return deliveries.withColumn("status", delivery_status("folder_name", "file_name"))
+
+
+def normalize_keys(deliveries: DataFrame) -> DataFrame:
+    """Adds ``key``, the object key each accepted delivery writes (null when rejected)."""
+    return deliveries.withColumn("key", delivery_key("folder_name", "file_name"))

@@ -173,3 +173,13 @@ def quarantine_reasons(objects: DataFrame) -> DataFrame:
         F.col("reason").isNotNull()
     )
     return keep_current(per_version, objects)
+
+
+def count_rows(df: DataFrame) -> DataFrame:
+    """One row ``n_rows``: a partial and final count, duplicates included."""
+    return df.agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
+
+
+def preview(df: DataFrame, n: int = 20, order_by: list[str] | None = None) -> DataFrame:
+    """Up to ``n`` rows for a quick look; with ``order_by`` the same rows every time."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
