@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bundleflat.functions.paths import col_
+from bundleflat.session import spread_small_input
 
 BYTE_ORDER_MARK = "﻿"
 
@@ -59,7 +60,7 @@ def with_parsed_body(df: DataFrame, content: str = "content", out: str = "doc")
     is not readable (see the module notes).  The body is parsed once per row."""
     keep = [c for c in df.columns if c != content]
     raw = body_text(content)
-    step = df.select(
+    step = spread_small_input(df).select(
         *keep,
         F.is_valid_utf8(raw).alias("_utf8"),
         without_bom(raw).alias("_text"),

@@ -16,8 +16,12 @@ REQUEST_COLUMNS = ["request_id", "requested_at", "sender_id", "folder_name", "fi
 
 
 def dedupe_requests(requests: DataFrame) -> DataFrame:
-    """One row per distinct ``request_id``; copies are identical, so any one is kept."""
-    return requests.select(*REQUEST_COLUMNS).dropDuplicates(["request_id"])
+    """One row per distinct ``request_id``.
+
+    Rows that share a ``request_id`` are identical copies, so removing duplicate rows is the
+    same as keeping one row per id, and it runs as a partial hash aggregate on all columns.
+    """
+    return requests.select(*REQUEST_COLUMNS).distinct()
 
 
 def admit_deliveries(requests: DataFrame) -> DataFrame:
