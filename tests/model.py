@@ -411,3 +411,32 @@ def check_locations(objects, requests):
         status = "no_data" if n_in == 0 and n_it == 0 else "not_a_folder" if n_in == 0 else "ok"
         out[r["request_id"]] = (loc, n_in, n_it, status)
     return out
+
+
+EVENT_FIELDS = {
+    "Condition": ("code", "onsetDateTime", "subject"),
+    "MedicationRequest": ("medicationCodeableConcept", "authoredOn", "subject"),
+    "Procedure": ("code", "performedDateTime", "subject"),
+    "Immunization": ("vaccineCode", "occurrenceDateTime", "patient"),
+    "AllergyIntolerance": ("code", "recordedDate", "subject"),
+}
+
+
+def clinical_events(objects):
+    out = {}
+    for (rt, rid), (occ, _, _) in chosen(occurrences(objects)).items():
+        if rt not in EVENT_FIELDS:
+            continue
+        r = occ["resource"]
+        code_el, time_el, subject_el = EVENT_FIELDS[rt]
+        if rt == "Condition":
+            status = scalar_text(get(r, "clinicalStatus", "coding", 0, "code"))
+        else:
+            status = get(r, "status") if isinstance(get(r, "status"), str) else None
+        out[(rt, rid)] = (
+            resolve(get(r, subject_el, "reference"), occ["urls"], "Patient"),
+            scalar_text(get(r, code_el, "coding", 0, "code")),
+            status,
+            parse_instant(get(r, time_el)),
+        )
+    return out
