@@ -63,3 +63,27 @@ def test_persons_match_union_find(spark, small_dir):
     expected = union_find_persons(small_dir)
     got = {r.patient_id: (r.person_id, r.cluster_size) for r in jobs.link_patient_identities(spark, small_dir).collect()}
     assert got == expected
+
+
+def test_person_summary_matches_model(spark, small_dir):
+    from collections import defaultdict
+
+    objects = model.table(small_dir, "delivered_objects")
+    persons = union_find_persons(small_dir)
+    patients = model.patients(objects)
+    enc = model.encounters(objects)
+    obs = model.observations(objects)
+    ids = defaultdict(set)
+    for pid, (person, _) in persons.items():
+        ids[person].add(pid)
+    expected = {}
+    for person, members in ids.items():
+        senders = {patients[p][6] for p in members if p in patients and patients[p][6] is not None}
+        expected[person] = (
+            len(members),
+            len(senders),
+            sum(1 for e in enc.values() if e[0] in members),
+            sum(1 for o in obs.values() if o[0] in members),
+        )
+    got = {r.person_id: tuple(r)[1:] for r in jobs.person_level_summary(spark, small_dir).collect()}
+    assert got == expected
