@@ -63,8 +63,11 @@ def spread_small_input(df: DataFrame) -> DataFrame:
 
     Parsing bodies is CPU-bound, and a small table stored as one or two row groups would
     otherwise be parsed by one or two tasks.  Large inputs have many more splits than cores
-    and are returned untouched, so no large input is ever reshuffled by this step.
+    and are returned untouched, so no large input is ever reshuffled by this step; so are
+    streaming inputs, whose micro-batches Spark sizes itself.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
