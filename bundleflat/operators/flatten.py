@@ -169,7 +169,7 @@ def quarantine_reasons(objects: DataFrame) -> DataFrame:
             F.lit("not_a_bundle"),
         )
     )
-    per_version = src.select("object_id", "object_key", reason.alias("reason"), "size_bytes", "uploaded_at").where(
+    per_version = src.select("object_key", "object_id", reason.alias("reason"), "size_bytes", "uploaded_at").where(
         F.col("reason").isNotNull()
     )
     return keep_current(per_version, objects)
