@@ -104,13 +104,8 @@ def flatten_with_lineage(objects: DataFrame) -> DataFrame:
 
 def to_flat_table(rows: DataFrame) -> DataFrame:
     """The analysts' three-column table: ``ResourceType, ResourceID, TextDiv``, nulls as text."""
-    return fill_missing(
-        rows.select(
-            F.col("resource_type").alias("ResourceType"),
-            F.col("resource_id").alias("ResourceID"),
-            F.col("text_div").alias("TextDiv"),
-        )
-    )
+    sources = ("resource_type", "resource_id", "text_div")
+    return fill_missing(rows.select(*[F.col(c).alias(name) for c, name in zip(sources, FLAT_COLUMNS)]))
 
 
 def flatten_objects(objects: DataFrame) -> DataFrame:
@@ -148,12 +143,10 @@ def bundle_stats(objects: DataFrame) -> DataFrame:
     )
 
 
-# Reasons a current JSON file cannot be flattened, in the order they are tested.
-QUARANTINE_REASONS = ("bad_encoding", "empty", "malformed", "not_a_bundle")
-
-
 def quarantine_reasons(objects: DataFrame) -> DataFrame:
-    """Current ``.json`` files the flatten step cannot read, with the first reason that applies."""
+    """Current ``.json`` files the flatten step cannot read, with the first reason that applies:
+    ``bad_encoding``, ``empty`` (blank after one byte-order mark), ``malformed`` (not exactly
+    one standard JSON value) or ``not_a_bundle`` (neither an object nor an array)."""
     src = objects.where(is_json_key("object_key")).select(
         "object_id", "object_key", "size_bytes", "uploaded_at", "content"
     )

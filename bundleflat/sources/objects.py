@@ -31,7 +31,7 @@ OBJECT_COLUMNS = [
 
 def read_object_table(spark: SparkSession, path: str) -> DataFrame:
     """Object versions stored as Parquet, one row per version with its body."""
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).select(*OBJECT_COLUMNS)
 
 
 def read_object_folder(spark: SparkSession, root: str, declared: DataFrame | None = None) -> DataFrame:
