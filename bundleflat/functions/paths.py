@@ -39,10 +39,12 @@ def ancestor_folders(key: Column | str) -> Column:
     into membership in this array lets the covering test run as an equi-join.
     """
     parts = F.split(col_(key), "/")
-    return F.transform(
-        F.sequence(F.lit(1), F.size(parts) - 1),
-        lambda i: F.array_join(F.slice(parts, 1, i), "/"),
-    )
+    return F.transform(upto(F.size(parts) - 1), lambda i: F.array_join(F.slice(parts, 1, i), "/"))
+
+
+def upto(n: Column) -> Column:
+    """``[1, 2, ..., n]``, empty when ``n < 1`` (``sequence(1, 0)`` would count down)."""
+    return F.when(n >= 1, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
 
 
 def self_locations(key: Column | str) -> Column:

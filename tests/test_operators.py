@@ -29,3 +29,13 @@ def test_count_and_preview(spark):
     assert flatten.count_rows(df).first()["n_rows"] == 10
     assert [r.v for r in flatten.preview(df, 4, ["v"]).collect()] == [0, 0, 0, 0]
     assert flatten.preview(df, 20).count() == 10
+
+
+def test_ancestor_folders_of_short_keys(spark):
+    from pyspark.sql import functions as F
+
+    from bundleflat.functions.paths import ancestor_folders
+
+    df = spark.createDataFrame([("a.json",), ("a/b.json",), ("/x",), ("a//b",), ("",)], "k string")
+    got = {r.k: r.a for r in df.select("k", ancestor_folders(F.col("k")).alias("a")).collect()}
+    assert got == {"a.json": [], "a/b.json": ["a"], "/x": [""], "a//b": ["a", "a/"], "": []}
