@@ -320,7 +320,7 @@ def conformance_violations(occurrences: DataFrame) -> DataFrame:
     text_status = jb.v_strict_string(r, "$.text.status")
     rule("narrative_status", "text.status", present("$.text") & (text_status.isNull() | ~text_status.isin(*NARRATIVE_STATUS)), text_status)
     div = jb.v_strict_string(r, "$.text.div")
-    rule("narrative_div", "text.div", present("$.text") & (div.isNull() | ~div.startswith("<div")), F.substring(div, 1, 40))
+    rule("narrative_div", "text.div", present("$.text") & (div.isNull() | ~div.startswith("<div")), jb.v_string(r, "$.text.div"))
     qty = F.schema_of_variant(F.try_variant_get(r, "$.valueQuantity.value", "variant"))
     rule(
         "quantity_value",
