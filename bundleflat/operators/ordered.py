@@ -49,7 +49,12 @@ def position_and_previous(
         F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
         F.lag("_last").over(across).alias("_before"),
     )
-    joined = local.join(summary, keys)
+    # Group values may be null; such rows form their own group, so the join is null-safe.
+    renamed = summary.select(*[F.col(k).alias(f"_s_{k}") for k in keys], "_offset", "_before")
+    on = F.lit(True)
+    for k in keys:
+        on = on & F.col(k).eqNullSafe(F.col(f"_s_{k}"))
+    joined = local.join(renamed, on)
     first_here = F.col("_local_seq") == 1
     return joined.select(
         *df.columns,

@@ -354,3 +354,8 @@ def typed_tables_from_path_map(spark: SparkSession, folder: str, resource_type:
 
 def validate_resource_conformance(spark: SparkSession, folder: str) -> DataFrame:
     return structure.conformance_violations(_current_raw_occurrences(spark, folder))
+
+
+def load_profile_by_sender_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Flat-row quality per sender and resource type, for the dashboard the flat table feeds."""
+    return operations.load_profile_by_sender_type(flatten_with_lineage(spark, folder))

@@ -39,3 +39,10 @@ def test_timeline_matches_model(spark, small_dir):
         for r in jobs.patient_encounter_timeline(spark, small_dir).collect()
     }
     assert got == expected
+
+
+def test_null_group_is_its_own_group(spark):
+    rows = [(None, 1, 1), (None, 2, 2), ("a", 1, 3)]
+    df = spark.createDataFrame(rows, "g string, t int, id int")
+    got = sorted(((r.g or ""), r.seq, r.prev_id) for r in position_and_previous(df, ["g"], ["t", "id"], ["id"], n_slices=4).collect())
+    assert got == [("", 1, None), ("", 2, 1), ("a", 1, None)]
