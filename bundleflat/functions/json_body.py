@@ -34,7 +34,9 @@ def is_utf8(content: Column | str) -> Column:
 
 
 def without_bom(text: Column) -> Column:
-    return F.regexp_replace(text, "^" + BYTE_ORDER_MARK, "")
+    """The text without one leading byte-order mark; only texts that start with one are
+    copied (a regular expression would scan and copy every body)."""
+    return F.when(text.startswith(BYTE_ORDER_MARK), F.substring(text, 2, 1 << 30)).otherwise(text)
 
 
 def is_blank(text: Column) -> Column:
