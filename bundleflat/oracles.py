@@ -27,6 +27,8 @@ STATEMENT_FILES = {
     "duplicate_bodies": "operators/duplicate_body_groups.sql",
     "check_locations": "operators/location_classes.sql",
     "list_location_files": "operators/location_listings.sql",
+    "sender_quality_scorecard": "operators/sender_scorecard.sql",
+    "ambiguous_location_prefixes": "operators/folder_prefix_pairs.sql",
 }
 
 
