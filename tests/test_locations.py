@@ -46,6 +46,35 @@ def test_prefix_matching_is_exact_and_bounded(spark):
     }
 
 
+def test_single_location_checks(spark):
+    keys = ["b1/a.json", "b10/b.json", "test-folder.json", "patients.json", "b2/"]
+    files = spark.createDataFrame([(k,) for k in keys], "object_key string")
+    has_data = {
+        loc: tuple(locations.check_location_has_data(files, loc).first())
+        for loc in ["b1", "b1/", "none", "test-folder", "b2"]
+    }
+    assert has_data == {
+        "b1": ("b1", 1, 0, "ok"),
+        "b1/": ("b1", 1, 0, "ok"),
+        "none": ("none", 0, 0, "no_data"),
+        "test-folder": ("test-folder", 0, 1, "ok"),
+        "b2": ("b2", 1, 0, "ok"),
+    }
+    is_folder = {
+        loc: locations.check_location_is_folder(files, loc).first().status
+        for loc in ["b1", "none", "test-folder", "patients", "patient", "b10"]
+    }
+    # A character strip would turn "patients.json" into "patient"; the check compares exactly.
+    assert is_folder == {
+        "b1": "ok",
+        "none": "ok",
+        "test-folder": "not_a_folder",
+        "patients": "not_a_folder",
+        "patient": "ok",
+        "b10": "ok",
+    }
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_check_locations_matches_model(spark, request, folder):
     path = request.getfixturevalue(folder)
