@@ -34,9 +34,12 @@ def read_object_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*OBJECT_COLUMNS)
 
 
-def read_object_folder(spark: SparkSession, root: str, declared: DataFrame | None = None) -> DataFrame:
+def read_object_folder(
+    spark: SparkSession, root: str, declared: DataFrame | None = None, location: str = ""
+) -> DataFrame:
     """Object versions from a real folder tree, one row per file, in the ``objects`` schema.
 
+    Only ``root/location`` is scanned when ``location`` is given (a folder or one file).
     ``object_key`` is the path relative to ``root``.  File systems keep one version per path,
     so ``object_id`` is a hash of the key and ``uploaded_at`` the modification time.  The
     declared content type comes from ``declared(key, content_type)`` when given; a file
@@ -44,7 +47,7 @@ def read_object_folder(spark: SparkSession, root: str, declared: DataFrame | Non
     """
     from bundleflat.sources.bundle_files import read_files
 
-    files = read_files(spark, root, declared=declared)
+    files = read_files(spark, root, location, declared=declared)
     return files.select(
         F.xxhash64("key").alias("object_id"),
         F.col("key").alias("object_key"),
