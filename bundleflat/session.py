@@ -7,10 +7,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType, VariantType
 
 # Largest number of rows a side may have to be broadcast to every executor.  A side is only
 # broadcast after a count proves it is below this bound; otherwise the join shuffles.
 DEFAULT_BROADCAST_ROWS = 200_000
+# Largest amount of data, in bytes, a broadcast side may hold, checked with the row bound.
+DEFAULT_BROADCAST_BYTES = 64 << 20
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -48,14 +51,32 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint ``df`` for broadcast only when a count proves it has at most ``max_rows`` rows.
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
+) -> DataFrame:
+    """Hint ``df`` for broadcast only when one aggregate proves it has at most ``max_rows``
+    rows and at most ``max_bytes`` of data.
 
-    Beyond the bound the plain DataFrame is returned and the join shuffles both sides,
+    The byte figure adds the lengths of string and binary values, and of nested values written
+    as JSON, to a fixed width for every other column, so a side with long texts is not broadcast just because it has few rows.
+    Beyond either bound the plain DataFrame is returned and the join shuffles both sides,
     with adaptive execution free to split skewed partitions.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    fixed = 0
+    variable = []
+    for field in df.schema.fields:
+        c = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            variable.append(F.coalesce(F.octet_length(c), F.lit(0)))
+        elif isinstance(field.dataType, (ArrayType, MapType, StructType, VariantType)):
+            variable.append(F.coalesce(F.octet_length(F.to_json(c)), F.lit(0)))
+        else:
+            fixed += 16
+    width = F.lit(fixed)
+    for v in variable:
+        width = width + v
+    n, size = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(width.cast("bigint")), F.lit(0))).first()
+    return F.broadcast(df) if n <= max_rows and size <= max_bytes else df
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
