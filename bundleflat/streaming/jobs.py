@@ -24,8 +24,24 @@ from bundleflat.sources.objects import version_rank
 
 DEFAULT_TRIGGER = {"availableNow": True}
 
+STATE_STORE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _use_disk_state(df: DataFrame) -> None:
+    """Keep streaming state in RocksDB unless the session chose a provider.
+
+    The deduplicating streams keep every request id and the keyed streams one row per key;
+    on disk that state grows with the log instead of with executor memory.  A query that
+    resumes from a checkpoint keeps the provider it started with.
+    """
+    spark = df.sparkSession
+    if spark.conf.get(STATE_STORE_PROVIDER, None) is None:
+        spark.conf.set(STATE_STORE_PROVIDER, ROCKSDB_PROVIDER)
+
 
 def _start(df: DataFrame, checkpoint: str, trigger: dict | None, **sink) -> StreamingQuery:
+    _use_disk_state(df)
     writer = df.writeStream.option("checkpointLocation", checkpoint).trigger(**(trigger or DEFAULT_TRIGGER))
     if "foreach_batch" in sink:
         return writer.outputMode(sink.get("mode", "update")).foreachBatch(sink["foreach_batch"]).start()
