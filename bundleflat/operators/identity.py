@@ -77,19 +77,23 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
     labels = cut_lineage(nodes.select("id", F.col("id").alias("label")), "labels")
     for _ in range(max_iterations):
         offered = edges.join(labels.select(F.col("id").alias("src"), "label"), "src").select(
-            F.col("dst").alias("id"), "label"
+            F.col("dst").alias("id"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("before")
+        )
+        # Each node's own row carries its previous label through the aggregate, so the round
+        # can tell whether anything changed without joining the old labels again.
+        smallest = (
+            labels.select("id", "label", F.col("label").alias("before"))
+            .unionByName(offered)
+            .groupBy("id")
+            .agg(F.min("label").alias("label"), F.min("before").alias("before"))
         )
-        smallest = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
         jumped = (
             smallest.join(smallest.select(F.col("id").alias("label"), F.col("label").alias("label2")), "label", "left")
-            .select("id", F.least("label", F.coalesce("label2", "label")).alias("label"))
+            .select("id", F.least("label", F.coalesce("label2", "label")).alias("label"), "before")
         )
-        nxt = cut_lineage(jumped, "labels")
-        changed = nxt.join(labels.select("id", F.col("label").alias("before")), "id").where(
-            F.col("label") != F.col("before")
-        ).limit(1).count()
-        labels = nxt
-        if changed == 0:
+        nxt = cut_lineage(jumped.select("id", "label", (F.col("label") != F.col("before")).alias("changed")), "labels")
+        labels = nxt.select("id", "label")
+        if nxt.where("changed").limit(1).count() == 0:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_iterations} rounds")
