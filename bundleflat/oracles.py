@@ -29,6 +29,10 @@ STATEMENT_FILES = {
     "list_location_files": "operators/location_listings.sql",
     "sender_quality_scorecard": "operators/sender_scorecard.sql",
     "ambiguous_location_prefixes": "operators/folder_prefix_pairs.sql",
+    # Streams whose final result equals a batch job's, and the hourly counts stream.
+    "stream_admit_deliveries": "operators/upload_admission.sql",
+    "incremental_gate_batches": "operators/folder_verdicts.sql",
+    "hourly_upload_counts_stream": "streaming/hourly_upload_counts.sql",
 }
 
 

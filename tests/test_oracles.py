@@ -36,7 +36,12 @@ def folder_and_engine(request):
     return folder, con
 
 
-@pytest.mark.parametrize("name", sorted(oracles.STATEMENT_FILES))
+# Streaming jobs need a stream source; they are compared with their statements in the
+# streaming tests.
+BATCH_JOBS = sorted(name for name in oracles.STATEMENT_FILES if hasattr(jobs, name))
+
+
+@pytest.mark.parametrize("name", BATCH_JOBS)
 def test_job_equals_statement(spark, folder_and_engine, name):
     folder, con = folder_and_engine
     expected = Counter(normalise(r) for r in con.execute(oracles.statement(name)).fetchall())

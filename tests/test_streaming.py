@@ -4,14 +4,17 @@ restart and the results equal those of a run without failures."""
 import json
 from collections import Counter
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from bundleflat import oracles
 from bundleflat.operators import flatten
 from bundleflat.plans import incremental
 from bundleflat.sources.keyed import BucketedTable, Changelog
 from bundleflat.streaming import jobs as streams
 from tests.test_flatten import OBJECT_SCHEMA, make_objects
+from tests.test_oracles import normalise
 
 
 class FailingOnce(Changelog):
@@ -73,3 +76,28 @@ def test_flatten_stream_restarts_without_loss_or_repeats(spark, tmp_path):
     assert sum(got.values()) == 12
     expected = Counter(r.resource_id for r in flatten.lineage_rows(make_objects(spark, rows)).collect())
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_upload_streams_equal_their_statements(spark, request, tmp_path, folder):
+    path = request.getfixturevalue(folder)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW upload_requests AS SELECT * FROM read_parquet('{path}/upload_requests.parquet')")
+    con.execute("SET TimeZone='UTC'")
+    root = str(tmp_path)
+    requests = spark.read.parquet(f"{path}/upload_requests.parquet")
+    # Copies of one request land in different files, so repeats arrive in later micro-batches.
+    requests.repartition(4).write.parquet(f"{root}/input")
+    source = spark.readStream.schema(requests.schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/input")
+
+    streams.start_admit_stream(source, f"{root}/admit", f"{root}/ck-admit").awaitTermination()
+    got = Counter(normalise(tuple(r)) for r in spark.read.parquet(f"{root}/admit").collect())
+    expected = Counter(normalise(r) for r in con.execute(oracles.statement("stream_admit_deliveries")).fetchall())
+    assert got == expected
+
+    log = Changelog(spark, f"{root}/hourly", ["window_start", "sender_id"])
+    streams.start_hourly_upload_counts(source, log, f"{root}/ck-hourly").awaitTermination()
+    columns = ["window_start", "sender_id", "n_requests", "n_rejected"]
+    got = Counter(normalise(tuple(r)) for r in log.current().select(*columns).collect())
+    expected = Counter(normalise(r) for r in con.execute(oracles.statement("hourly_upload_counts_stream")).fetchall())
+    assert got == expected
