@@ -33,6 +33,7 @@ STATEMENT_FILES = {
     "stream_admit_deliveries": "operators/upload_admission.sql",
     "incremental_gate_batches": "operators/folder_verdicts.sql",
     "hourly_upload_counts_stream": "streaming/hourly_upload_counts.sql",
+    "stream_check_files": "streaming/current_file_checks.sql",
 }
 
 

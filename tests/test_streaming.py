@@ -101,3 +101,18 @@ def test_upload_streams_equal_their_statements(spark, request, tmp_path, folder)
     got = Counter(normalise(tuple(r)) for r in log.current().select(*columns).collect())
     expected = Counter(normalise(r) for r in con.execute(oracles.statement("hourly_upload_counts_stream")).fetchall())
     assert got == expected
+
+
+def test_check_files_stream_equals_its_statement(spark, odd_dir, tmp_path):
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW delivered_objects AS SELECT * FROM read_parquet('{odd_dir}/delivered_objects.parquet')")
+    root = str(tmp_path)
+    objects = spark.read.parquet(f"{odd_dir}/delivered_objects.parquet")
+    # Versions arrive in object_id order, a few files at a time.
+    objects.repartitionByRange(4, "object_id").write.parquet(f"{root}/input")
+    source = spark.readStream.schema(objects.schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/input")
+    log = Changelog(spark, f"{root}/out", ["key"])
+    streams.start_check_files_stream(source, log, f"{root}/ck").awaitTermination()
+    got = Counter(tuple(r) for r in log.current().select("key", "object_id", "line_count", "status").collect())
+    expected = Counter(con.execute(oracles.statement("stream_check_files")).fetchall())
+    assert got == expected
