@@ -115,6 +115,11 @@ class ByteBPE:
         for piece, rank in zip(self.table.piece, self.table.rank):
             self._bytes[rank] = piece
 
+    @property
+    def first_free(self) -> int:
+        """The lowest id above the vocabulary, where special tokens can begin."""
+        return len(self._bytes)
+
     def __getstate__(self) -> tuple:
         return self.table, self.pattern, self.recent
 

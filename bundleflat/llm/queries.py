@@ -4,7 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bundleflat.llm import byte_bpe, decontamination, embedding_dedup, sharding, simhash_dedup, url_filter
+from bundleflat.llm import (
+    byte_bpe,
+    decontamination,
+    embedding_dedup,
+    html_extraction,
+    sharding,
+    simhash_dedup,
+    toxicity,
+    url_filter,
+    warc,
+)
 
 # Which addresses a crawl takes and which it leaves, before any learned judgement.
 URL_RULES = (
@@ -48,3 +58,18 @@ def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return simhash_dedup.group_near_documents(table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as the archives written from all pages hold it."""
+    return warc.archive_round_trip(spark, table(spark, folder, "pages")).drop("payload", "url")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document."""
+    return toxicity.score_documents(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return html_extraction.extract_text(table(spark, folder, "pages"))
