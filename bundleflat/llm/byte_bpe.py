@@ -12,13 +12,15 @@ import hashlib
 import heapq
 import os
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from xxhash import xxh3_64_intdigest
 
 # The vocabulary's own way of cutting text: endings, words, numbers, signs and white space.
@@ -104,7 +106,7 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 class ByteBPE:
     """Encodes and decodes texts.  Pieces seen of late are kept, up to ``recent`` of them."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, recent: int = 400_000) -> None:
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, recent: int = 250_000) -> None:
         self.table, self.pattern, self.recent = RankTable(ranks), pattern, recent
         self._ready()
 
@@ -188,23 +190,42 @@ def token_report(docs: DataFrame, folder: str | None = None) -> DataFrame:
     return docs.select("doc_id", tokens("text").alias("t")).select("doc_id", "t.*")
 
 
+def _few_at_a_time(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that only few texts are held with their tokens."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def encode_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
-    """``docs`` with ``token_ids array<int>``; a column of that name is replaced."""
+    """``docs`` with ``token_ids array<int>`` as last column; one of that name is replaced."""
     shared = docs.sparkSession.sparkContext.broadcast(load_tokenizer(folder))
+    docs = docs.drop("token_ids")
 
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
-        return pd.Series([shared.value.encode(text or "").astype(np.int32) for text in texts])
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _few_at_a_time(batches):
+            found = [shared.value.encode(text or "") for text in batch.column("text").to_pylist()]
+            ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+            ids = pa.ListArray.from_arrays(ends, np.concatenate(found).view(np.int32))
+            yield pa.RecordBatch.from_arrays([*batch.columns, ids], [*batch.schema.names, "token_ids"])
 
-    return docs.withColumn("token_ids", ids("text"))
+    return docs.mapInArrow(encode, StructType([*docs.schema.fields, StructField("token_ids", ArrayType(IntegerType()))]))
 
 
 def decode_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
-    """``docs`` with ``text`` decoded from ``token_ids``; bytes that are not UTF-8 become U+FFFD."""
+    """``docs`` with ``text`` decoded from ``token_ids``; null where those are.
+
+    Bytes that are not UTF-8, which no encoded text has, become U+FFFD.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(load_tokenizer(folder))
+    docs = docs.withColumn("text", F.lit("")) if "text" not in docs.columns else docs
 
-    @F.pandas_udf("string")
-    def text(ids: pd.Series) -> pd.Series:
-        return pd.Series([None if i is None else shared.value.decode(i.tolist()).decode("utf-8", "replace") for i in ids])
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _few_at_a_time(batches):
+            texts = [
+                None if ids is None else shared.value.decode(ids).decode("utf-8", "replace")
+                for ids in batch.column("token_ids").to_pylist()
+            ]
+            yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
 
-    return docs.withColumn("text", text("token_ids"))
+    return docs.mapInArrow(decode, docs.schema)
