@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bundleflat.session import broadcast_if_small, cut_lineage
+
 WINDOW = 10
 # Largest broadcast of benchmark windows, in bytes.  A larger benchmark is joined in several
 # passes, each with a part of the windows that stays below this size.
@@ -90,9 +92,13 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
 
 
 def _with_hits(docs: DataFrame, hits: DataFrame, how: str) -> DataFrame:
-    """Join by document and text, a null ``doc_id`` included."""
+    """Join by document and text, a null ``doc_id`` included.
+
+    The hits are written first, so that they can be sent to the documents where they are few; the
+    texts themselves then stay where they are.
+    """
     same = F.col("d.doc_id").eqNullSafe(F.col("h.doc_id")) & (F.xxhash64("d.text") == F.col("h.text_hash"))
-    return docs.alias("d").join(hits.alias("h"), same, how)
+    return docs.alias("d").join(broadcast_if_small(cut_lineage(hits, "benchmark-hits")).alias("h"), same, how)
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
