@@ -1,8 +1,8 @@
 """Strict reading of JSON bodies into Spark VARIANT values.
 
 A body is readable when its bytes are valid UTF-8 and, after one leading byte-order mark,
-hold exactly one standard JSON value amid white space.  ``try_parse_json`` alone accepts
-trailing content after the first value, so two more streaming checks close that gap:
+hold exactly one standard JSON value amid white space.  The parser alone accepts trailing
+content after the first value, so two more streaming checks close that gap:
 
 * ``[`` body ``]`` must hold exactly one element; this rejects a second value, a comma
   and trailing junk, but stops early at a stray ``]``;
@@ -10,7 +10,8 @@ trailing content after the first value, so two more streaming checks close that
 
 The next non-blank character after the first value cannot be both ``]`` and ``}``, so both
 checks pass only when nothing but white space follows it.  Single quotes, ``NaN``, leading
-zeros, raw control characters and duplicate keys are rejected by the strict parser.
+zeros and raw control characters are rejected by the strict parser.  Of a key that an object
+repeats, the last value counts.  Strings may have any length.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ from pyspark.sql import functions as F
 from bundleflat.functions.paths import col_
 from bundleflat.session import spread_small_input
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str((1 << 31) - 1)}
+# What one VARIANT value can hold.  A larger body stops the job, as leaving it out would lose its rows.
+VARIANT_BYTES = 128 << 20
 BYTE_ORDER_MARK = "﻿"
 
 
@@ -52,23 +56,44 @@ def nothing_after_first_value(text: Column) -> Column:
     )
 
 
+def json_value(text: Column | str) -> Column:
+    """The first JSON value of ``text`` as a VARIANT, null where it is not standard JSON."""
+    return F.from_json(text, "variant", STRICT_JSON)
+
+
+def accept_repeated_keys(df: DataFrame) -> DataFrame:
+    """``df``, with its session set to read objects that repeat a key, as standard JSON allows."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return df
+
+
 def single_json_value(text: Column) -> Column:
     """True when ``text`` is exactly one standard JSON value amid white space."""
-    return F.try_parse_json(text).isNotNull() & nothing_after_first_value(text)
+    return (json_value(text).isNotNull() | _too_large(text)) & nothing_after_first_value(text)
+
+
+def _too_large(text: Column) -> Column:
+    return F.octet_length(text) > VARIANT_BYTES
 
 
 def with_parsed_body(df: DataFrame, content: str = "content", out: str = "doc") -> DataFrame:
     """Replace the body column ``content`` with ``out``: the body as a VARIANT, or null when it
-    is not readable (see the module notes).  The body is parsed once per row."""
+    is not readable (see the module notes).  The body is parsed once per row.
+
+    A readable body that is too large for a VARIANT raises an error."""
     keep = [c for c in df.columns if c != content]
     raw = body_text(content)
-    step = spread_small_input(df).select(
+    step = spread_small_input(accept_repeated_keys(df)).select(
         *keep,
         F.is_valid_utf8(raw).alias("_utf8"),
         without_bom(raw).alias("_text"),
-    ).select(*keep, "_utf8", "_text", F.when(F.col("_utf8"), F.try_parse_json("_text")).alias("_first"))
-    readable = F.col("_first").isNotNull() & nothing_after_first_value(F.col("_text"))
-    return step.select(*keep, F.when(readable, F.col("_first")).alias(out))
+    ).select(*keep, "_utf8", "_text", F.when(F.col("_utf8"), json_value("_text")).alias("_first"))
+    single = nothing_after_first_value(F.col("_text"))
+    message = F.concat(F.lit("a body is too large to read: bytes "), F.octet_length("_text").cast("string"))
+    doc = F.when(F.col("_first").isNotNull(), F.when(single, F.col("_first"))).when(
+        F.col("_utf8") & _too_large(F.col("_text")) & single, F.raise_error(message).cast("variant")
+    )
+    return step.select(*keep, doc.alias(out))
 
 
 def is_object(v: Column) -> Column:

@@ -147,18 +147,18 @@ def quarantine_reasons(objects: DataFrame) -> DataFrame:
     """Current ``.json`` files the flatten step cannot read, with the first reason that applies:
     ``bad_encoding``, ``empty`` (blank after one byte-order mark), ``malformed`` (not exactly
     one standard JSON value) or ``not_a_bundle`` (neither an object nor an array)."""
-    src = objects.where(is_json_key("object_key")).select(
+    src = jb.accept_repeated_keys(objects).where(is_json_key("object_key")).select(
         "object_id", "object_key", "size_bytes", "uploaded_at", "content"
     )
     raw = jb.body_text("content")
     text = jb.without_bom(raw)
-    doc = F.try_parse_json(text)
+    doc = jb.json_value(text)
     reason = (
         F.when(~F.is_valid_utf8(raw), F.lit("bad_encoding"))
         .when(jb.is_blank(text), F.lit("empty"))
         .when(~jb.single_json_value(text), F.lit("malformed"))
         .when(
-            ~jb.is_object(doc) & F.try_variant_get(doc, "$", "array<variant>").isNull(),
+            doc.isNotNull() & ~jb.is_object(doc) & F.try_variant_get(doc, "$", "array<variant>").isNull(),
             F.lit("not_a_bundle"),
         )
     )

@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 from bundleflat.functions import json_body as jb
 from bundleflat.session import cut_lineage
 
-MAX_ITERATIONS = 64
-
 
 def patient_links(occurrences: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(nodes, edges)`` from raw occurrences (``resource_type``, ``resource_id``,
@@ -67,7 +65,7 @@ def patient_links(occurrences: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, both
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``id, component``: the smallest id (binary order) of each node's component.
 
     Each round gives every node the smallest label among itself and its neighbours, then
@@ -75,7 +73,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
     """
     edges = cut_lineage(edges, "edges")
     labels = cut_lineage(nodes.select("id", F.col("id").alias("label")), "labels")
-    for _ in range(max_iterations):
+    while True:
         offered = edges.join(labels.select(F.col("id").alias("src"), "label"), "src").select(
             F.col("dst").alias("id"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("before")
         )
@@ -95,8 +93,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
         labels = nxt.select("id", "label")
         if nxt.where("changed").limit(1).count() == 0:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_iterations} rounds")
     return labels.select("id", F.col("label").alias("component"))
 
 

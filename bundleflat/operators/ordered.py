@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bundleflat.session import cut_lineage
+
 
 def position_and_previous(
     df: DataFrame,
@@ -30,7 +32,9 @@ def position_and_previous(
     """
     spark = df.sparkSession
     n = n_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sliced = df.repartitionByRange(n, *group, *order).withColumn("_slice", F.spark_partition_id())
+    # Range bounds are sampled, so they can differ between two runs of the same plan; the slices
+    # are written once, and every use below reads the same ones.
+    sliced = cut_lineage(df.repartitionByRange(n, *group, *order).withColumn("_slice", F.spark_partition_id()), "slices")
     keys = ["_slice", *group]
     w = Window.partitionBy(*keys).orderBy(*order)
     local = sliced.select(

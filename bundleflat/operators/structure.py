@@ -113,8 +113,8 @@ def _checked_walk(occurrences: DataFrame, max_depth: int | None) -> DataFrame:
     depth, plus one to finish the deepest scalars), failing loudly if any node is left."""
     depth = max_nesting(occurrences) + 1 if max_depth is None else max_depth
     nodes, _ = walk_resources(occurrences, depth)
-    guard = F.when(~F.col("done"), F.raise_error(F.lit(f"a resource is nested deeper than {depth} levels")))
-    return nodes.select("*", guard.alias("_guard")).drop("done", "_guard")
+    too_deep = F.raise_error(F.lit(f"a resource is nested deeper than {depth} levels")).cast("boolean")
+    return nodes.where(F.when(F.col("done"), True).otherwise(too_deep)).drop("done")
 
 
 def resource_path_values(occurrences: DataFrame, max_depth: int | None = None) -> DataFrame:

@@ -314,7 +314,7 @@ def upsert_resources_table(
     arrival (``object_id``) order; returns the table after the last merge."""
     objects = tables.objects(spark, folder)
     table = BucketedTable(spark, table_path or scratch_path(spark, "resources"), "resource_id")
-    cuts = objects.approxQuantile("object_id", [i / n_batches for i in range(1, n_batches)], 0.0)
+    cuts = objects.approxQuantile("object_id", [i / n_batches for i in range(1, n_batches)], 0.001)
     lower = None
     for upper in [*cuts, None]:
         batch = objects
