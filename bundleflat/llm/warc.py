@@ -192,7 +192,8 @@ def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFr
                         rows, held = [], 0
                 yield _records(rows, columns)
 
-    return ranges.repartition("path", "start").mapInPandas(read, RECORDS)
+    # As many tasks as ranges: their rows are tiny, so left to itself Spark would merge them into one.
+    return ranges.repartition(max(1, ranges.count())).mapInPandas(read, RECORDS)
 
 
 def _records(rows: list[tuple], columns: list[str]) -> pd.DataFrame:
