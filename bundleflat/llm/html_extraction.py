@@ -354,7 +354,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
     pages; every page is labelled whole.
     """
     drawn = pages.where(F.length("html") > 0).select(F.xxhash64("html").alias("h"), F.substring("html", 1, 20_000).alias("html"))
-    texts = [text for row in drawn.orderBy("h").limit(TEXT_PAGES).collect() for _, text, _ in leaf_blocks(row.html)]
+    # Only hashes are compared across the table; the drawn pages alone reach the driver, copies once.
+    chosen = [row.h for row in drawn.select("h").distinct().orderBy("h").limit(TEXT_PAGES).collect()]
+    rows = sorted(drawn.where(F.col("h").isin(chosen)).dropDuplicates(["h"]).collect()) if chosen else []
+    texts = [text for row in rows for _, text, _ in leaf_blocks(row.html)]
     shared = pages.sparkSession.sparkContext.broadcast(train_labeller(texts))  # some 100 KB
 
     @F.pandas_udf("string")
