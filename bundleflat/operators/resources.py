@@ -6,9 +6,10 @@ same resource can be delivered many times; the chosen occurrence of a
 ``(resource_type, resource_id)`` has the greatest ``meta.lastUpdated`` instant (null
 lowest), then ``uploaded_at``, ``object_id``, bundle and entry position.
 
-References to patients and encounters are resolved inside each bundle row, before its
-entries are exploded: ``Patient/<x>`` gives ``x``; ``urn:uuid:...`` gives the id of the
-entry of that type whose ``fullUrl`` equals it in the same bundle.  No join is needed.
+References to patients and encounters hold within a bundle: ``Patient/<x>`` gives ``x``;
+``urn:uuid:...`` gives the id of the entry of that type whose ``fullUrl`` equals it in the same
+bundle, found with an equi-join on the bundle and the URL, so that work grows linearly with a
+bundle's size.
 
 All type-specific fields are extracted map-side in one pass over the bodies, then a single
 partial aggregate keeps the chosen occurrence of every resource.
@@ -23,6 +24,7 @@ from bundleflat.functions import json_body as jb
 from bundleflat.functions.instants import minutes_between, parse_date, parse_instant
 from bundleflat.functions.paths import sender_code_of
 from bundleflat.operators.flatten import explode_bundles, parsed_bodies
+from bundleflat.session import cut_lineage
 from bundleflat.sources.objects import keep_current
 
 NATIONAL_ID_SYSTEM = "urn:example:national-id"
@@ -32,68 +34,38 @@ EVENT_TYPES = ("Condition", "MedicationRequest", "Procedure", "Immunization", "A
 CHOICE_ORDER = ["last_updated", "uploaded_at", "object_id", "bundle_index", "entry_index"]
 
 
-def _typed_refs(entries: Column, resource_type: str) -> Column:
-    """``(url, id)`` of the entries of one resource type in a bundle."""
-    refs = F.transform(
-        entries,
-        lambda e: F.named_struct(
-            F.lit("url"),
-            jb.v_strict_string(e, "$.fullUrl"),
-            F.lit("rt"),
-            jb.v_strict_string(e, "$.resource.resourceType"),
-            F.lit("id"),
-            jb.v_id(e, "$.resource.id"),
-        ),
-    )
-    return F.filter(refs, lambda r: (r["rt"] == resource_type) & r["id"].isNotNull() & r["url"].isNotNull())
-
-
-def resolve_reference(ref: Column, refs: Column, resource_type: str) -> Column:
-    """The id a reference points at: ``<Type>/<x>`` gives ``x``; ``urn:uuid:...`` the id of
-    the same-bundle entry with that ``fullUrl``; anything else null."""
-    prefix = f"{resource_type}/"
-    by_url = F.get(F.filter(refs, lambda r: r["url"] == ref), 0)["id"]
-    return (
-        F.when(ref.startswith(prefix), F.substring(ref, len(prefix) + 1, 1 << 30))
-        .when(ref.startswith("urn:uuid:"), by_url)
-    )
-
+def resolve_references(rows: DataFrame, targets: DataFrame, resource_type: str, ref: str, out: str) -> DataFrame:
+    """Adds ``out``, the id that the reference in column ``ref`` points at: ``<Type>/<x>`` gives
+    ``x``; ``urn:uuid:...`` the id of the first entry of ``resource_type`` with that ``fullUrl`` in
+    the same bundle; anything else null.
 
-def resolved_by(ref: Column, refs: Column, resource_type: str) -> Column:
-    by_url = F.get(F.filter(refs, lambda r: r["url"] == ref), 0)["id"]
-    return F.when(ref.startswith(f"{resource_type}/"), F.lit("type_id")).when(
-        ref.startswith("urn:uuid:") & by_url.isNotNull(), F.lit("fullUrl")
+    Both frames carry ``object_id`` and ``bundle_index``; ``targets`` also ``entry_index, full_url,
+    resource_type, resource_id``.
+    """
+    urls = (
+        targets.where((F.col("resource_type") == resource_type) & F.col("full_url").startswith("urn:uuid:"))
+        .groupBy("object_id", "bundle_index", F.col("full_url").alias(ref))
+        .agg(F.min_by("resource_id", "entry_index").alias("_by_url"))
     )
+    prefix = f"{resource_type}/"
+    direct = F.when(F.col(ref).startswith(prefix), F.substring(F.col(ref), len(prefix) + 1, 1 << 30))
+    found = rows.join(urls, ["object_id", "bundle_index", ref], "left")
+    return found.withColumn(out, F.coalesce(direct, "_by_url")).drop("_by_url")
 
 
-def entry_occurrences(objects: DataFrame) -> DataFrame:
-    """Every occurrence in every readable version (not only current ones), map-side:
-    ``object_id, object_key, uploaded_at, bundle_index, entry_index, full_url, resource,
-    resource_type, resource_id, patients, encounters``."""
+def entry_resources(objects: DataFrame) -> DataFrame:
+    """Every ``entry.resource`` object in every readable version (not only current ones),
+    map-side, those without a type or an id included: ``object_id, object_key, uploaded_at,
+    bundle_index, entry_index, full_url, resource, resource_type, resource_id``."""
     bundles = explode_bundles(parsed_bodies(objects))
-    # Per-bundle values are computed in their own projection below the explode; in the same
-    # select as a generator they would be evaluated once per exploded entry.
-    per_bundle = bundles.select(
+    entries = bundles.select(
         "object_id",
         "object_key",
         "uploaded_at",
         F.col("bundle_index").cast("int").alias("bundle_index"),
-        jb.entry_array(F.col("bundle")).alias("entries"),
-    ).select(
-        "*",
-        _typed_refs(F.col("entries"), "Patient").alias("patients"),
-        _typed_refs(F.col("entries"), "Encounter").alias("encounters"),
+        F.posexplode(jb.entry_array(F.col("bundle"))).alias("entry_index", "entry"),
     )
-    with_refs = per_bundle.select(
-        "object_id",
-        "object_key",
-        "uploaded_at",
-        "bundle_index",
-        "patients",
-        "encounters",
-        F.posexplode("entries").alias("entry_index", "entry"),
-    )
-    occ = with_refs.select(
+    found = entries.select(
         "object_id",
         "object_key",
         "uploaded_at",
@@ -101,15 +73,17 @@ def entry_occurrences(objects: DataFrame) -> DataFrame:
         F.col("entry_index").cast("int").alias("entry_index"),
         jb.v_strict_string(F.col("entry"), "$.fullUrl").alias("full_url"),
         F.try_variant_get("entry", "$.resource", "variant").alias("resource"),
-        "patients",
-        "encounters",
     )
-    occ = occ.select(
+    return found.where(F.schema_of_variant("resource").startswith("OBJECT")).select(
         "*",
         jb.v_strict_string(F.col("resource"), "$.resourceType").alias("resource_type"),
         jb.v_id(F.col("resource"), "$.id").alias("resource_id"),
     )
-    return occ.where(F.col("resource_type").isNotNull() & F.col("resource_id").isNotNull())
+
+
+def entry_occurrences(objects: DataFrame) -> DataFrame:
+    """The rows of :func:`entry_resources` that have a type and an id."""
+    return entry_resources(objects).where(F.col("resource_type").isNotNull() & F.col("resource_id").isNotNull())
 
 
 def _first_code(r: Column, path: str) -> Column:
@@ -138,6 +112,7 @@ def _typed_fields(occ: DataFrame) -> DataFrame:
         "uploaded_at",
         "bundle_index",
         "entry_index",
+        "full_url",
         "resource_type",
         "resource_id",
         parse_instant(jb.v_strict_string(r, "$.meta.lastUpdated")).alias("last_updated"),
@@ -162,13 +137,8 @@ def _typed_fields(occ: DataFrame) -> DataFrame:
                 F.lit(""),
             ),
         ).alias("national_id"),
-        F.when(~is_("Patient"), resolve_reference(_patient_ref(r, rt), F.col("patients"), "Patient")).alias(
-            "patient_id"
-        ),
-        F.when(
-            is_("Observation"),
-            resolve_reference(jb.v_strict_string(r, "$.encounter.reference"), F.col("encounters"), "Encounter"),
-        ).alias("encounter_id"),
+        F.when(~is_("Patient"), _patient_ref(r, rt)).alias("patient_ref"),
+        F.when(is_("Observation"), jb.v_strict_string(r, "$.encounter.reference")).alias("encounter_ref"),
         F.when(
             is_("Condition"), jb.v_string(r, "$.clinicalStatus.coding[0].code")
         ).otherwise(jb.v_strict_string(r, "$.status")).alias("status"),
@@ -214,8 +184,14 @@ PAYLOAD = [
 
 
 def current_occurrences(objects: DataFrame) -> DataFrame:
-    """Typed occurrences of current objects; one row per occurrence, nothing deduplicated."""
-    return keep_current(_typed_fields(entry_occurrences(objects)), objects)
+    """Typed occurrences of current objects; one row per occurrence, nothing deduplicated.
+
+    The bodies are parsed once, into a written table without narratives; references are resolved
+    from that table.
+    """
+    typed = cut_lineage(keep_current(_typed_fields(entry_occurrences(objects)), objects), "occurrences")
+    resolved = resolve_references(typed, typed, "Patient", "patient_ref", "patient_id")
+    return resolve_references(resolved, typed, "Encounter", "encounter_ref", "encounter_id")
 
 
 def latest_resources(occurrences: DataFrame) -> DataFrame:
@@ -320,26 +296,17 @@ def resources_per_sender_type(latest: DataFrame) -> DataFrame:
 def patient_references(objects: DataFrame) -> DataFrame:
     """Every non-Patient occurrence that points at a patient, with the reference resolved in
     its bundle and a flag for references that lead to no Patient anywhere."""
-    occ = keep_current(entry_occurrences(objects), objects)
     r = F.col("resource")
-    subject = jb.v_strict_string(r, "$.subject.reference")
-    ref = F.coalesce(subject, jb.v_strict_string(r, "$.patient.reference"))
-    refs = occ.where(F.col("resource_type") != "Patient").select(
-        "object_key",
-        "bundle_index",
-        "entry_index",
-        "resource_type",
-        "resource_id",
-        ref.alias("reference"),
-        resolve_reference(ref, F.col("patients"), "Patient").alias("patient_id"),
-        resolved_by(ref, F.col("patients"), "Patient").alias("resolved_by"),
-    ).where(F.col("reference").isNotNull())
-    known = (
-        occ.where(F.col("resource_type") == "Patient")
-        .select(F.col("resource_id").alias("patient_id"))
-        .distinct()
-        .withColumn("known", F.lit(True))
+    ref = F.coalesce(jb.v_strict_string(r, "$.subject.reference"), jb.v_strict_string(r, "$.patient.reference"))
+    found = entry_occurrences(objects).select(
+        "object_id", "object_key", "bundle_index", "entry_index", "full_url", "resource_type", "resource_id", ref.alias("reference")
     )
+    occ = cut_lineage(keep_current(found, objects), "references")
+    patients = occ.where(F.col("resource_type") == "Patient")
+    pointing = occ.where((F.col("resource_type") != "Patient") & F.col("reference").isNotNull())
+    refs = resolve_references(pointing, patients, "Patient", "reference", "patient_id")
+    known = patients.select(F.col("resource_id").alias("patient_id")).distinct().withColumn("known", F.lit(True))
+    resolved_by = F.when(F.col("reference").startswith("Patient/"), "type_id").otherwise("fullUrl")
     return refs.join(known, "patient_id", "left").select(
         "object_key",
         "bundle_index",
@@ -348,6 +315,6 @@ def patient_references(objects: DataFrame) -> DataFrame:
         "resource_id",
         "reference",
         "patient_id",
-        F.when(F.col("patient_id").isNotNull(), F.col("resolved_by")).alias("resolved_by"),
+        F.when(F.col("patient_id").isNotNull(), resolved_by).alias("resolved_by"),
         (F.col("patient_id").isNull() | F.col("known").isNull()).alias("dangling"),
     )

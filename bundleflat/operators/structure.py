@@ -38,11 +38,11 @@ def _node(path: Column, generic: Column, value: Column, done: Column) -> Column:
     return F.named_struct(F.lit("path"), path, F.lit("generic"), generic, F.lit("v"), value, F.lit("done"), done)
 
 
-def walk_resources(occurrences: DataFrame, max_depth: int = MAX_DEPTH) -> tuple[DataFrame, DataFrame]:
+def walk_resources(occurrences: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
     """Every node of every resource: ``OCCURRENCE_KEYS``, ``path`` (with array positions,
     such as ``$.name[0].given[1]``), ``generic_path`` (``[*]`` for positions), ``kind`` and
-    ``value`` (text of a scalar; null for containers and JSON null); and the rows still
-    unfinished after ``max_depth`` levels, which must be empty."""
+    ``value`` (text of a scalar; null for containers and JSON null).  ``done`` is false for a
+    node that ``max_depth`` levels did not finish."""
     cur = occurrences.select(
         *OCCURRENCE_KEYS,
         _node(F.lit("$"), F.lit("$"), F.col("resource"), F.lit(False)).alias("n"),
@@ -70,8 +70,7 @@ def walk_resources(occurrences: DataFrame, max_depth: int = MAX_DEPTH) -> tuple[
             F.when(obj.isNotNull() | arr.isNotNull(), expand).otherwise(F.array(_node(n["path"], n["generic"], v, F.lit(True))))
         )
         cur = cur.select(*OCCURRENCE_KEYS, F.explode(step).alias("n"))
-    unfinished = cur.where(~F.col("n.done"))
-    out = cur.select(
+    return cur.select(
         *OCCURRENCE_KEYS,
         F.col("n.path").alias("path"),
         F.col("n.generic").alias("generic_path"),
@@ -86,7 +85,6 @@ def walk_resources(occurrences: DataFrame, max_depth: int = MAX_DEPTH) -> tuple[
         F.when(~F.col("kind").isin("object", "array"), F.try_variant_get("v", "$", "string")).alias("value"),
         "done",
     )
-    return out, unfinished
 
 
 def max_nesting(occurrences: DataFrame) -> int:
@@ -112,9 +110,10 @@ def _checked_walk(occurrences: DataFrame, max_depth: int | None) -> DataFrame:
     """Walk with exactly as many levels as the deepest resource needs (a level per container
     depth, plus one to finish the deepest scalars), failing loudly if any node is left."""
     depth = max_nesting(occurrences) + 1 if max_depth is None else max_depth
-    nodes, _ = walk_resources(occurrences, depth)
-    too_deep = F.raise_error(F.lit(f"a resource is nested deeper than {depth} levels")).cast("boolean")
-    return nodes.where(F.when(F.col("done"), True).otherwise(too_deep)).drop("done")
+    # The check sits in a column that every caller reads, so that it is never pruned away.
+    too_deep = F.raise_error(F.lit(f"a resource is nested deeper than {depth} levels")).cast("string")
+    nodes = walk_resources(occurrences, depth)
+    return nodes.withColumn("kind", F.when(F.col("done"), F.col("kind")).otherwise(too_deep)).drop("done")
 
 
 def resource_path_values(occurrences: DataFrame, max_depth: int | None = None) -> DataFrame:
@@ -189,17 +188,19 @@ DEFAULT_PATH_MAP: Mapping[str, Sequence[tuple[str, str, str]]] = {
 }
 
 
-def typed_tables_from_path_map(
+def typed_resources(
     occurrences: DataFrame, path_map: Mapping[str, Sequence[tuple[str, str, str]]] = DEFAULT_PATH_MAP
-) -> dict[str, DataFrame]:
-    """One typed table per resource type of ``path_map``: ``resource_id`` plus one column per
-    mapped path, cast with ``try_variant_get`` (a value of another shape gives null).
-
-    Columns are extracted per occurrence, map-side; then the chosen occurrence of each id
-    (greatest ``meta.lastUpdated``, then ``uploaded_at``, ``object_id``, positions) is kept
-    with one partial aggregate per table.
+) -> DataFrame:
+    """``resource_type, resource_id`` and one struct column per resource type of ``path_map``,
+    filled for resources of that type: a field per mapped path, cast with ``try_variant_get`` (a
+    value of another shape gives null).
+
+    Fields are extracted per occurrence, map-side; one partial aggregate then keeps the chosen
+    occurrence of each id (greatest ``meta.lastUpdated``, then ``uploaded_at``, ``object_id``,
+    positions).
     """
     r = F.col("resource")
+    rt = F.col("resource_type")
     order = [
         parse_instant(jb.v_strict_string(r, "$.meta.lastUpdated")).alias("last_updated"),
         F.col("uploaded_at"),
@@ -207,31 +208,53 @@ def typed_tables_from_path_map(
         F.col("bundle_index"),
         F.col("entry_index"),
     ]
-    out = {}
-    for rtype, fields in path_map.items():
-        cols = [F.try_variant_get(r, path, dtype).alias(name) for path, name, dtype in fields]
-        rows = occurrences.where(F.col("resource_type") == rtype).select(
-            "resource_id", F.struct(*order, *cols).alias("v")
-        )
-        chosen = rows.groupBy("resource_id").agg(F.max("v").alias("v"))
-        out[rtype] = chosen.select("resource_id", *[F.col(f"v.{name}").alias(name) for _, name, _ in fields])
-    return out
-
-
-# Resource types this store exchanges, from the clinical message standard.
-KNOWN_RESOURCE_TYPES = (
-    "Patient",
-    "Encounter",
-    "Observation",
-    "Condition",
-    "MedicationRequest",
-    "Procedure",
-    "Immunization",
-    "AllergyIntolerance",
-    "DiagnosticReport",
-    "Practitioner",
-    "Organization",
-)
+    typed = [
+        F.when(rt == rtype, F.struct(*[F.try_variant_get(r, path, dtype).alias(name) for path, name, dtype in fields])).alias(f"fields_{i}")
+        for i, (rtype, fields) in enumerate(path_map.items())
+    ]
+    mapped = occurrences.where(rt.isin(*path_map) & F.col("resource_id").isNotNull())
+    chosen = mapped.groupBy("resource_type", "resource_id").agg(F.max(F.struct(*order, *typed)).alias("v"))
+    return chosen.select(
+        "resource_type", "resource_id", *[F.col(f"v.fields_{i}").alias(rtype) for i, rtype in enumerate(path_map)]
+    )
+
+
+def typed_tables_from_path_map(
+    occurrences: DataFrame, path_map: Mapping[str, Sequence[tuple[str, str, str]]] = DEFAULT_PATH_MAP
+) -> dict[str, DataFrame]:
+    """One typed table per resource type of ``path_map``: ``resource_id`` plus one column per
+    mapped path (see :func:`typed_resources`)."""
+    every = typed_resources(occurrences, path_map)
+    return {
+        rtype: every.where(F.col("resource_type") == rtype).select("resource_id", f"`{rtype}`.*") for rtype in path_map
+    }
+
+
+# Resource types of the clinical message standard, release 4.
+KNOWN_RESOURCE_TYPES = """
+    Account ActivityDefinition AdverseEvent AllergyIntolerance Appointment AppointmentResponse AuditEvent Basic
+    Binary BiologicallyDerivedProduct BodyStructure Bundle CapabilityStatement CarePlan CareTeam CatalogEntry
+    ChargeItem ChargeItemDefinition Claim ClaimResponse ClinicalImpression CodeSystem Communication
+    CommunicationRequest CompartmentDefinition Composition ConceptMap Condition Consent Contract Coverage
+    CoverageEligibilityRequest CoverageEligibilityResponse DetectedIssue Device DeviceDefinition DeviceMetric
+    DeviceRequest DeviceUseStatement DiagnosticReport DocumentManifest DocumentReference EffectEvidenceSynthesis
+    Encounter Endpoint EnrollmentRequest EnrollmentResponse EpisodeOfCare EventDefinition Evidence EvidenceVariable
+    ExampleScenario ExplanationOfBenefit FamilyMemberHistory Flag Goal GraphDefinition Group GuidanceResponse
+    HealthcareService ImagingStudy Immunization ImmunizationEvaluation ImmunizationRecommendation
+    ImplementationGuide InsurancePlan Invoice Library Linkage List Location Measure MeasureReport Media Medication
+    MedicationAdministration MedicationDispense MedicationKnowledge MedicationRequest MedicationStatement
+    MedicinalProduct MedicinalProductAuthorization MedicinalProductContraindication MedicinalProductIndication
+    MedicinalProductIngredient MedicinalProductInteraction MedicinalProductManufactured MedicinalProductPackaged
+    MedicinalProductPharmaceutical MedicinalProductUndesirableEffect MessageDefinition MessageHeader
+    MolecularSequence NamingSystem NutritionOrder Observation ObservationDefinition OperationDefinition
+    OperationOutcome Organization OrganizationAffiliation Parameters Patient PaymentNotice PaymentReconciliation
+    Person PlanDefinition Practitioner PractitionerRole Procedure Provenance Questionnaire QuestionnaireResponse
+    RelatedPerson RequestGroup ResearchDefinition ResearchElementDefinition ResearchStudy ResearchSubject
+    RiskAssessment RiskEvidenceSynthesis Schedule SearchParameter ServiceRequest Slot Specimen SpecimenDefinition
+    StructureDefinition StructureMap Subscription Substance SubstanceNucleicAcid SubstancePolymer SubstanceProtein
+    SubstanceReferenceInformation SubstanceSourceMaterial SubstanceSpecification SupplyDelivery SupplyRequest Task
+    TerminologyCapabilities TestReport TestScript ValueSet VerificationResult VisionPrescription
+""".split()
 # Required value sets of the standard for the coded elements checked here.
 ADMINISTRATIVE_GENDER = ("male", "female", "other", "unknown")
 OBSERVATION_STATUS = ("registered", "preliminary", "final", "amended", "corrected", "cancelled", "entered-in-error", "unknown")
@@ -248,7 +271,13 @@ INSTANT_PATTERN = (
     r"^[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01])T([01][0-9]|2[0-3]):[0-5][0-9]:([0-5][0-9]|60)(\.[0-9]+)?"
     r"(Z|(\+|-)((0[0-9]|1[0-3]):[0-5][0-9]|14:00))$"
 )
-REFERENCE_PATTERN = r"^([A-Za-z]+/[A-Za-z0-9\-\.]{1,64}|urn:uuid:[0-9a-fA-F\-]{36})$"
+# A contained resource, a resource of this or another server (with or without a version), or an entry's URN.
+REFERENCE_PATTERN = (
+    r"^(#[A-Za-z0-9\-\.]*"
+    r"|(https?://\S+/)?[A-Za-z]+/[A-Za-z0-9\-\.]{1,64}(/_history/[A-Za-z0-9\-\.]{1,64})?"
+    r"|urn:uuid:[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
+    r"|urn:oid:[0-2](\.(0|[1-9][0-9]*))+)$"
+)
 
 # Elements the standard requires (minimum cardinality 1), per resource type.
 REQUIRED_ELEMENTS = {
@@ -276,7 +305,7 @@ DATETIME_ELEMENTS = {
 
 def conformance_violations(occurrences: DataFrame) -> DataFrame:
     """One row per rule a resource occurrence breaks: ``OCCURRENCE_KEYS, rule, element,
-    value``.  Rules: known type, id format, ``meta.lastUpdated`` instant, required elements,
+    value``.  Rules: a known type, an id and its format, ``meta.lastUpdated`` instant, required elements,
     coded values (gender and statuses), date and date-time formats, narrative status and
     ``div``, quantity values that are numbers, and reference formats of ``subject``,
     ``patient`` and ``encounter``."""
@@ -293,9 +322,11 @@ def conformance_violations(occurrences: DataFrame) -> DataFrame:
         v = F.try_variant_get(r, path, "variant")
         return v.isNotNull() & ~F.is_variant_null(v)
 
+    rule("required", "resourceType", rt.isNull(), jb.v_string(r, "$.resourceType"))
     rule("unknown_resource_type", "resourceType", ~rt.isin(*KNOWN_RESOURCE_TYPES), rt)
     rid = jb.v_strict_string(r, "$.id")
-    rule("id_format", "id", rid.isNull() | ~rid.rlike(ID_PATTERN), jb.v_string(r, "$.id"))
+    rule("required", "id", ~present("$.id"), F.lit(None))
+    rule("id_format", "id", present("$.id") & (rid.isNull() | ~rid.rlike(ID_PATTERN)), jb.v_string(r, "$.id"))
     lu = jb.v_strict_string(r, "$.meta.lastUpdated")
     rule("instant_format", "meta.lastUpdated", present("$.meta.lastUpdated") & (lu.isNull() | ~lu.rlike(INSTANT_PATTERN)), lu)
     for rtype, elements in REQUIRED_ELEMENTS.items():

@@ -5,6 +5,8 @@ Every job takes ``(spark, folder)`` and returns a lazy DataFrame; nothing is col
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,7 +88,7 @@ def process_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def process_batch(spark: SparkSession, folder: str, target: JdbcTarget) -> DataFrame:
-    """Handle every process request and publish the last admitted batch to ``target``."""
+    """Handle every process request; each admitted one replaces ``target`` with its rows, in order."""
     return process.process_requests(
         tables.objects(spark, folder),
         tables.process_requests(spark, folder),
@@ -327,33 +329,37 @@ def upsert_resources_table(
     return incremental.resource_table(table)
 
 
-def _current_raw_occurrences(spark: SparkSession, folder: str) -> DataFrame:
+def _current_resources(spark: SparkSession, folder: str) -> DataFrame:
+    """Every resource of the current objects, those without a type or an id included."""
     objects = tables.objects(spark, folder)
-    return store.keep_current(resources.entry_occurrences(objects), objects)
+    return store.keep_current(resources.entry_resources(objects), objects)
 
 
 def resource_path_values(spark: SparkSession, folder: str) -> DataFrame:
     """Every scalar leaf of every current resource as ``(resource, path, kind, value)``."""
-    return structure.resource_path_values(_current_raw_occurrences(spark, folder))
+    return structure.resource_path_values(_current_resources(spark, folder))
 
 
 def field_shape_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    return structure.field_shape_conflicts(_current_raw_occurrences(spark, folder))
+    return structure.field_shape_conflicts(_current_resources(spark, folder))
 
 
 def infer_bundle_schema(spark: SparkSession, folder: str) -> DataFrame:
     objects = tables.objects(spark, folder)
     bundles = store.keep_current(flatten.explode_bundles(flatten.parsed_bodies(objects)), objects)
-    return structure.infer_bundle_schema(bundles, _current_raw_occurrences(spark, folder))
+    return structure.infer_bundle_schema(bundles, _current_resources(spark, folder))
 
 
-def typed_tables_from_path_map(spark: SparkSession, folder: str, resource_type: str = "Observation") -> DataFrame:
-    """The typed table of ``resource_type`` built from the default path map."""
-    return structure.typed_tables_from_path_map(_current_raw_occurrences(spark, folder))[resource_type]
+def typed_tables_from_path_map(
+    spark: SparkSession, folder: str, path_map: Mapping[str, Sequence[tuple[str, str, str]]] = structure.DEFAULT_PATH_MAP
+) -> DataFrame:
+    """The typed tables of every resource type of ``path_map`` in one frame: a row per resource, with
+    its fields in the struct column named after its type."""
+    return structure.typed_resources(_current_resources(spark, folder), path_map)
 
 
 def validate_resource_conformance(spark: SparkSession, folder: str) -> DataFrame:
-    return structure.conformance_violations(_current_raw_occurrences(spark, folder))
+    return structure.conformance_violations(_current_resources(spark, folder))
 
 
 def load_profile_by_sender_type(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,12 +1,15 @@
 """Resource deduplication and typed clinical tables against the plain-Python model."""
 
+import json
 import math
 
 import pytest
 from pyspark.sql import functions as F
 
+from bundleflat.operators import resources
 from bundleflat.plans import jobs
 from tests import model
+from tests.test_flatten import make_objects
 
 
 def close(a, b):
@@ -67,11 +70,26 @@ def test_observations_match_model(spark, request, folder):
     same(as_utc_rows(got), expected)
 
 
-def test_reference_resolution_flags_dangling(spark, small_dir):
-    refs = jobs.resolve_patient_references(spark, small_dir)
-    bad = refs.where(F.col("patient_id").isNull() & F.col("resolved_by").isNotNull()).count()
-    assert bad == 0
-    assert refs.where(F.col("patient_id").isNull() & ~F.col("dangling")).count() == 0
+def test_references_resolve_within_their_bundle(spark):
+    def patient(url, rid):
+        return {"fullUrl": url, "resource": {"resourceType": "Patient", "id": rid}}
+
+    def goal(reference):
+        return {"resource": {"resourceType": "Goal", "id": "g", "subject": {"reference": reference}}}
+
+    first = [patient("urn:uuid:1", "a"), patient("urn:uuid:1", "b"), *map(goal, ["urn:uuid:1", "urn:uuid:2", "Patient/c", "Patient/z", "x"])]
+    second = [patient("urn:uuid:2", "c"), goal("urn:uuid:2")]
+    bodies = [(f"in/{i}.json", json.dumps({"entry": e}).encode(), i) for i, e in enumerate([first, second])]
+    refs = resources.patient_references(make_objects(spark, bodies)).collect()
+    got = {(r.object_key, r.entry_index): (r.patient_id, r.resolved_by, r.dangling) for r in refs}
+    assert got == {
+        ("in/0.json", 2): ("a", "fullUrl", False),
+        ("in/0.json", 3): (None, None, True),
+        ("in/0.json", 4): ("c", "type_id", False),
+        ("in/0.json", 5): ("z", "type_id", True),
+        ("in/0.json", 6): (None, None, True),
+        ("in/1.json", 1): ("c", "fullUrl", False),
+    }
 
 
 def test_summaries_are_consistent(spark, small_dir):

@@ -2,6 +2,7 @@
 
 import json
 
+import pytest
 
 from bundleflat.operators import flatten, resources, structure
 from tests.test_flatten import make_objects
@@ -40,3 +41,56 @@ def test_inferred_schema_covers_every_type(spark):
     bundles = flatten.explode_bundles(flatten.parsed_bodies(objects))
     got = {r.scope: r.n_documents for r in structure.infer_bundle_schema(bundles, resources.entry_occurrences(objects)).collect()}
     assert got == {"Bundle": 1, "Patient": 1, "Encounter": 1}
+
+
+def test_too_small_a_depth_raises(spark):
+    occ = occurrences_of(spark, [{"entry": [{"resource": {"resourceType": "Patient", "id": "a", "name": [{"family": "X"}]}}]}])
+    assert structure.resource_path_values(occ, max_depth=4).count() == 3
+    with pytest.raises(Exception, match="nested deeper than 3 levels"):
+        structure.resource_path_values(occ, max_depth=3).select("path").collect()
+
+
+def resources_of(spark, *found):
+    doc = {"entry": [{"resource": r} for r in found]}
+    return resources.entry_resources(make_objects(spark, [("in/f.json", json.dumps(doc).encode(), 0)]))
+
+
+def test_resources_without_type_or_id_keep_their_leaves(spark):
+    found = resources_of(spark, {"id": "a"}, {"resourceType": "Patient"}, "text", None)
+    leaves = {(r.entry_index, r.path, r.value) for r in structure.resource_path_values(found).collect()}
+    assert leaves == {(0, "$.id", "a"), (1, "$.resourceType", "Patient")}
+
+
+def test_conformance_accepts_valid_resources_and_names_broken_rules(spark):
+    def care_plan(reference):
+        return {"resourceType": "CarePlan", "id": "c", "subject": {"reference": reference}}
+
+    urn = "urn:uuid:0c3151bd-1cbf-4d64-b04d-cd9187a4c6e0"
+    valid = ["Patient/1", "Patient/1/_history/2", "#p", "https://example.com/base/Patient/1", urn, "urn:oid:1.2.40.3"]
+    found = resources_of(
+        spark, *map(care_plan, valid), care_plan("Patient 1"), {"id": "x"}, {"resourceType": "Patient"}, {"resourceType": "Pet", "id": "y"}
+    )
+    broken = {(r.entry_index, r.rule, r.element) for r in structure.conformance_violations(found).collect()}
+    n = len(valid)
+    assert broken == {
+        (n, "reference_format", "subject.reference"),
+        (n + 1, "required", "resourceType"),
+        (n + 2, "required", "id"),
+        (n + 3, "unknown_resource_type", "resourceType"),
+    }
+
+
+def test_typed_resources_follow_the_given_map(spark):
+    found = resources_of(
+        spark,
+        {"resourceType": "Patient", "id": "a", "gender": "male", "meta": {"lastUpdated": "2026-10-02T00:00:00Z"}},
+        {"resourceType": "Patient", "id": "a", "gender": "other", "meta": {"lastUpdated": "2026-10-01T00:00:00Z"}},
+        {"resourceType": "Goal", "id": "g", "priority": 3},
+        {"resourceType": "Encounter", "id": "e"},
+    )
+    path_map = {"Patient": [("$.gender", "gender", "string")], "Goal": [("$.priority", "gender", "int")]}
+    every = structure.typed_resources(found, path_map)
+    got = {(r.resource_type, r.resource_id, r.Patient and r.Patient.gender, r.Goal and r.Goal.gender) for r in every.collect()}
+    assert got == {("Patient", "a", "male", None), ("Goal", "g", None, 3)}
+    goals = structure.typed_tables_from_path_map(found, path_map)["Goal"]
+    assert [tuple(r) for r in goals.collect()] == [("g", 3)]
