@@ -17,9 +17,9 @@ from bundleflat.functions import json_body as jb
 from bundleflat.functions.instants import utc_hour_start
 from bundleflat.functions.paths import DELIVERY_OK, delivery_key, delivery_status
 from bundleflat.operators import admission, batches, flatten, resources
-from bundleflat.sources.keyed import Changelog
-from bundleflat.plans.process import load_request
+from bundleflat.plans.process import publish_admitted
 from bundleflat.session import cut_lineage
+from bundleflat.sources.keyed import Changelog, path_exists
 from bundleflat.sources.objects import version_rank
 
 DEFAULT_TRIGGER = {"availableNow": True}
@@ -150,27 +150,22 @@ def start_process_stream(
 ) -> StreamingQuery:
     """Serve process requests from a stream against the store table ``objects``.
 
-    Each micro-batch is handled once: its requests get verdicts as of their own times, the
-    verdicts go to the changelog under the batch id, and when the newest ``ok`` request seen
-    so far is in this batch, its flat rows are published.  A replayed batch rewrites the
-    same verdicts and republishes the same rows.
+    Each micro-batch is handled once: its requests get verdicts as of their own times, the flat
+    rows of its ``ok`` requests are published in request order, and the verdicts go to the
+    changelog under the batch id.  A request that arrives after a later ``ok`` request has been
+    published is already superseded and leaves the table alone.  A replayed batch ends with the
+    same verdicts and the same published rows.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         reqs = batch.select("request_id", "requested_at", "body")
-        verdicts = cut_lineage(batches.request_verdicts(objects, reqs))
+        listing = cut_lineage(batches.request_listing(objects, reqs), "listing")
+        verdicts = cut_lineage(batches.request_verdicts(objects, reqs, listing), "verdicts")
+        if publish is not None:
+            due, place = verdicts, F.struct("requested_at", "request_id")
+            if path_exists(log.spark, log.path):
+                newest = log.current().where(F.col("status") == "ok").select(F.max(place).alias("newest"))
+                due = verdicts.join(F.broadcast(newest)).where(F.col("newest").isNull() | (place >= F.col("newest")))
+            publish_admitted(objects, listing, due, publish)
         log.write_batch(verdicts, batch_id)
-        if publish is None:
-            return
-        newest = (
-            log.current()
-            .where(F.col("status") == "ok")
-            .orderBy(F.col("requested_at").desc(), F.col("request_id").desc())
-            .select("request_id", "n_rows")
-            .limit(1)
-            .collect()
-        )
-        if newest and verdicts.where(F.col("request_id") == newest[0][0]).limit(1).count():
-            request_id, n_rows = newest[0]
-            publish(load_request(objects, reqs, request_id, n_rows), n_rows)
 
     return _start(requests, checkpoint, trigger, foreach_batch=handle, mode="append")
