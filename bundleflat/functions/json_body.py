@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bundleflat.functions.paths import col_
-from bundleflat.session import spread_small_input
+from bundleflat.session import spread_bodies
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str((1 << 31) - 1)}
 # What one VARIANT value can hold.  A larger body stops the job, as leaving it out would lose its rows.
@@ -83,7 +83,7 @@ def with_parsed_body(df: DataFrame, content: str = "content", out: str = "doc")
     A readable body that is too large for a VARIANT raises an error."""
     keep = [c for c in df.columns if c != content]
     raw = body_text(content)
-    step = spread_small_input(accept_repeated_keys(df)).select(
+    step = spread_bodies(accept_repeated_keys(df)).select(
         *keep,
         F.is_valid_utf8(raw).alias("_utf8"),
         without_bom(raw).alias("_text"),

@@ -79,17 +79,12 @@ def broadcast_if_small(
     return F.broadcast(df) if n <= max_rows and size <= max_bytes else df
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the session has cores.
+def spread_bodies(df: DataFrame) -> DataFrame:
+    """``df`` in as many partitions as the session's ``bundleflat.body.partitions`` says.
 
-    Parsing bodies is CPU-bound, and a small table stored as one or two row groups would
-    otherwise be parsed by one or two tasks.  Large inputs have many more splits than cores
-    and are returned untouched, so no large input is ever reshuffled by this step; so are
-    streaming inputs, whose micro-batches Spark sizes itself.
+    Unset, as it should be for large tables, nothing is moved.  Set it where a table holds its
+    bodies in a few large row groups, which Spark cannot split, and few tasks would parse them all.
+    Streams are left as they are.
     """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    partitions = df.sparkSession.conf.get("bundleflat.body.partitions", None)
+    return df if df.isStreaming or not partitions else df.repartition(int(partitions))
