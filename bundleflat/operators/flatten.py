@@ -1,8 +1,8 @@
 """Flattening bundles into rows: one row per element of each bundle's ``entry`` array.
 
 The per-version steps (decode, parse, explode) are narrow and run map-side in one fused
-stage; the current-version filter is a semi-join applied to their compact output, so raw
-bodies are never shuffled.
+stage.  Superseded versions are left out before they are parsed, or, where they are too many to
+broadcast, by a join with the flat rows.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bundleflat.functions import json_body as jb
 from bundleflat.functions.paths import is_json_key
-from bundleflat.sources.objects import keep_current
+from bundleflat.sources.objects import from_current
 
 FLAT_COLUMNS = ("ResourceType", "ResourceID", "TextDiv")
 NULL_TOKEN = "null"
@@ -32,21 +32,26 @@ def explode_bundles(parsed: DataFrame) -> DataFrame:
     position.  Unreadable bodies give no rows.
     """
     keep = [c for c in parsed.columns if c != "doc"]
-    return (
-        parsed.select(*keep, F.posexplode(jb.bundle_array(F.col("doc"))).alias("bundle_index", "bundle"))
-        .where(jb.is_object(F.col("bundle")))
-    )
+    bundles = jb.with_elements(parsed, keep, jb.bundle_array(F.col("doc")), "bundle_index", "bundle")
+    return bundles.where(jb.is_object(F.col("bundle")))
+
+
+def body_entries(objects: DataFrame) -> DataFrame:
+    """One row per element of each ``entry`` array in the ``.json`` bodies of ``objects``, which may
+    have any size: ``content`` gives way to ``bundle_index, entry_index, entry``."""
+    keep = [c for c in objects.columns if c != "content"]
+    lists = jb.with_entry_lists(objects.where(is_json_key("object_key")))
+    bundles = jb.with_elements(lists, keep, "entry_lists", "bundle_index", "entries")
+    return jb.with_elements(bundles, [*keep, "bundle_index"], "entries", "entry_index", "entry")
 
 
 def explode_entries(bundles: DataFrame) -> DataFrame:
     """One row per element of each bundle's ``entry`` array, null elements included.
 
-    A missing, null or non-array ``entry`` gives no rows (``posexplode``, not the outer form).
+    A missing, null or non-array ``entry`` gives no rows.
     """
     keep = [c for c in bundles.columns if c != "bundle"]
-    return bundles.select(
-        *keep, F.posexplode(jb.entry_array(F.col("bundle"))).alias("entry_index", "entry")
-    )
+    return jb.with_elements(bundles, keep, jb.entry_array(F.col("bundle")), "entry_index", "entry")
 
 
 def project_resources(entries: DataFrame, entry: Column | None = None) -> DataFrame:
@@ -76,8 +81,7 @@ def lineage_rows(objects: DataFrame) -> DataFrame:
     """Flat rows of every readable version of every ``.json`` key, with their lineage:
     ``object_id, object_key, uploaded_at, bundle_index, entry_index, resource_type,
     resource_id, text_div`` (real nulls)."""
-    rows = project_resources(explode_entries(explode_bundles(parsed_bodies(objects))))
-    return rows.select(
+    return project_resources(body_entries(objects)).select(
         "object_id",
         "object_key",
         "uploaded_at",
@@ -91,7 +95,7 @@ def lineage_rows(objects: DataFrame) -> DataFrame:
 
 def flatten_with_lineage(objects: DataFrame) -> DataFrame:
     """Flat rows of current ``.json`` objects, keeping the file and positions of each row."""
-    return keep_current(lineage_rows(objects), objects).select(
+    return from_current(objects, lineage_rows).select(
         "object_key",
         "object_id",
         "bundle_index",
@@ -114,13 +118,12 @@ def flatten_objects(objects: DataFrame) -> DataFrame:
     Malformed bodies yield nothing; every entry element gives one row; missing values are the
     text ``null``; duplicates are kept (the result is a bag).
     """
-    rows = keep_current(lineage_rows(objects).select("object_id", "resource_type", "resource_id", "text_div"), objects)
-    return to_flat_table(rows)
+    return to_flat_table(from_current(objects, lineage_rows))
 
 
 def bundle_stats(objects: DataFrame) -> DataFrame:
     """One row per bundle of each readable current ``.json`` file: id, type and entry counts."""
-    bundles = keep_current(explode_bundles(parsed_bodies(objects)), objects)
+    bundles = from_current(objects, lambda versions: explode_bundles(parsed_bodies(versions)))
     entries = jb.entry_array(F.col("bundle"))
 
     def resource_type_of(e: Column) -> Column:
@@ -147,25 +150,24 @@ def quarantine_reasons(objects: DataFrame) -> DataFrame:
     """Current ``.json`` files the flatten step cannot read, with the first reason that applies:
     ``bad_encoding``, ``empty`` (blank after one byte-order mark), ``malformed`` (not exactly
     one standard JSON value) or ``not_a_bundle`` (neither an object nor an array)."""
-    src = jb.accept_repeated_keys(objects).where(is_json_key("object_key")).select(
-        "object_id", "object_key", "size_bytes", "uploaded_at", "content"
-    )
-    raw = jb.body_text("content")
-    text = jb.without_bom(raw)
-    doc = jb.json_value(text)
-    reason = (
-        F.when(~F.is_valid_utf8(raw), F.lit("bad_encoding"))
-        .when(jb.is_blank(text), F.lit("empty"))
-        .when(~jb.single_json_value(text), F.lit("malformed"))
-        .when(
-            doc.isNotNull() & ~jb.is_object(doc) & F.try_variant_get(doc, "$", "array<variant>").isNull(),
-            F.lit("not_a_bundle"),
+
+    def reasons(versions: DataFrame) -> DataFrame:
+        src = jb.accept_repeated_keys(versions).where(is_json_key("object_key"))
+        raw = jb.body_text("content")
+        text = jb.without_bom(raw)
+        doc = jb.json_value(text)
+        reason = (
+            F.when(~F.is_valid_utf8(raw), F.lit("bad_encoding"))
+            .when(jb.is_blank(text), F.lit("empty"))
+            .when(~jb.single_json_value(text), F.lit("malformed"))
+            .when(
+                doc.isNotNull() & ~jb.is_object(doc) & F.try_variant_get(doc, "$", "array<variant>").isNull(),
+                F.lit("not_a_bundle"),
+            )
         )
-    )
-    per_version = src.select("object_key", "object_id", reason.alias("reason"), "size_bytes", "uploaded_at").where(
-        F.col("reason").isNotNull()
-    )
-    return keep_current(per_version, objects)
+        return src.select("object_key", "object_id", reason.alias("reason"), "size_bytes", "uploaded_at")
+
+    return from_current(objects, reasons).where(F.col("reason").isNotNull())
 
 
 def count_rows(df: DataFrame) -> DataFrame:

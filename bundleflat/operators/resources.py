@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from bundleflat.functions import json_body as jb
 from bundleflat.functions.instants import minutes_between, parse_date, parse_instant
 from bundleflat.functions.paths import sender_code_of
-from bundleflat.operators.flatten import explode_bundles, parsed_bodies
+from bundleflat.operators.flatten import explode_bundles, explode_entries, parsed_bodies
 from bundleflat.session import cut_lineage
-from bundleflat.sources.objects import keep_current
+from bundleflat.sources.objects import from_current
 
 NATIONAL_ID_SYSTEM = "urn:example:national-id"
 EVENT_TYPES = ("Condition", "MedicationRequest", "Procedure", "Immunization", "AllergyIntolerance")
@@ -57,19 +57,12 @@ def entry_resources(objects: DataFrame) -> DataFrame:
     """Every ``entry.resource`` object in every readable version (not only current ones),
     map-side, those without a type or an id included: ``object_id, object_key, uploaded_at,
     bundle_index, entry_index, full_url, resource, resource_type, resource_id``."""
-    bundles = explode_bundles(parsed_bodies(objects))
-    entries = bundles.select(
-        "object_id",
-        "object_key",
-        "uploaded_at",
-        F.col("bundle_index").cast("int").alias("bundle_index"),
-        F.posexplode(jb.entry_array(F.col("bundle"))).alias("entry_index", "entry"),
-    )
+    entries = explode_entries(explode_bundles(parsed_bodies(objects)))
     found = entries.select(
         "object_id",
         "object_key",
         "uploaded_at",
-        "bundle_index",
+        F.col("bundle_index").cast("int").alias("bundle_index"),
         F.col("entry_index").cast("int").alias("entry_index"),
         jb.v_strict_string(F.col("entry"), "$.fullUrl").alias("full_url"),
         F.try_variant_get("entry", "$.resource", "variant").alias("resource"),
@@ -189,7 +182,7 @@ def current_occurrences(objects: DataFrame) -> DataFrame:
     The bodies are parsed once, into a written table without narratives; references are resolved
     from that table.
     """
-    typed = cut_lineage(keep_current(_typed_fields(entry_occurrences(objects)), objects), "occurrences")
+    typed = cut_lineage(from_current(objects, lambda versions: _typed_fields(entry_occurrences(versions))), "occurrences")
     resolved = resolve_references(typed, typed, "Patient", "patient_ref", "patient_id")
     return resolve_references(resolved, typed, "Encounter", "encounter_ref", "encounter_id")
 
@@ -298,10 +291,9 @@ def patient_references(objects: DataFrame) -> DataFrame:
     its bundle and a flag for references that lead to no Patient anywhere."""
     r = F.col("resource")
     ref = F.coalesce(jb.v_strict_string(r, "$.subject.reference"), jb.v_strict_string(r, "$.patient.reference"))
-    found = entry_occurrences(objects).select(
-        "object_id", "object_key", "bundle_index", "entry_index", "full_url", "resource_type", "resource_id", ref.alias("reference")
-    )
-    occ = cut_lineage(keep_current(found, objects), "references")
+    fields = ["object_id", "object_key", "bundle_index", "entry_index", "full_url", "resource_type", "resource_id"]
+    found = from_current(objects, lambda versions: entry_occurrences(versions).select(*fields, ref.alias("reference")))
+    occ = cut_lineage(found, "references")
     patients = occ.where(F.col("resource_type") == "Patient")
     pointing = occ.where((F.col("resource_type") != "Patient") & F.col("reference").isNotNull())
     refs = resolve_references(pointing, patients, "Patient", "reference", "patient_id")

@@ -290,8 +290,9 @@ def write_flat_partitioned(spark: SparkSession, folder: str, out_path: str | Non
 
 def _patient_occurrences(spark: SparkSession, folder: str) -> DataFrame:
     objects = tables.objects(spark, folder)
-    occ = resources.entry_occurrences(objects).where(F.col("resource_type") == "Patient")
-    return store.keep_current(occ, objects)
+    return store.from_current(
+        objects, lambda versions: resources.entry_occurrences(versions).where(F.col("resource_type") == "Patient")
+    )
 
 
 def link_patient_identities(spark: SparkSession, folder: str) -> DataFrame:
@@ -332,7 +333,7 @@ def upsert_resources_table(
 def _current_resources(spark: SparkSession, folder: str) -> DataFrame:
     """Every resource of the current objects, those without a type or an id included."""
     objects = tables.objects(spark, folder)
-    return store.keep_current(resources.entry_resources(objects), objects)
+    return store.from_current(objects, resources.entry_resources)
 
 
 def resource_path_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -346,7 +347,7 @@ def field_shape_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def infer_bundle_schema(spark: SparkSession, folder: str) -> DataFrame:
     objects = tables.objects(spark, folder)
-    bundles = store.keep_current(flatten.explode_bundles(flatten.parsed_bodies(objects)), objects)
+    bundles = store.from_current(objects, lambda versions: flatten.explode_bundles(flatten.parsed_bodies(versions)))
     return structure.infer_bundle_schema(bundles, _current_resources(spark, folder))
 
 

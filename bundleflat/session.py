@@ -51,16 +51,14 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def broadcast_if_small(
+def fits_broadcast(
     df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
-) -> DataFrame:
-    """Hint ``df`` for broadcast only when one aggregate proves it has at most ``max_rows``
-    rows and at most ``max_bytes`` of data.
+) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows and at most ``max_bytes`` of data, by one aggregate.
 
     The byte figure adds the lengths of string and binary values, and of nested values written
-    as JSON, to a fixed width for every other column, so a side with long texts is not broadcast just because it has few rows.
-    Beyond either bound the plain DataFrame is returned and the join shuffles both sides,
-    with adaptive execution free to split skewed partitions.
+    as JSON, to a fixed width for every other column, so a side with long texts does not fit just
+    because it has few rows.
     """
     fixed = 0
     variable = []
@@ -76,7 +74,18 @@ def broadcast_if_small(
     for v in variable:
         width = width + v
     n, size = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(width.cast("bigint")), F.lit(0))).first()
-    return F.broadcast(df) if n <= max_rows and size <= max_bytes else df
+    return n <= max_rows and size <= max_bytes
+
+
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
+) -> DataFrame:
+    """Hint ``df`` for broadcast only when :func:`fits_broadcast` proves it small.
+
+    Otherwise the plain DataFrame is returned and the join shuffles both sides, with adaptive
+    execution free to split skewed partitions.
+    """
+    return F.broadcast(df) if fits_broadcast(df, max_rows, max_bytes) else df
 
 
 def spread_bodies(df: DataFrame) -> DataFrame:

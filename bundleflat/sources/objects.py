@@ -12,11 +12,14 @@ three light columns; bodies are not shuffled to find out which version is curren
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bundleflat.session import cut_lineage, fits_broadcast
+
 OBJECT_COLUMNS = [
     "object_id",
     "object_key",
@@ -108,6 +111,21 @@ def keep_current(per_version: DataFrame, objects: DataFrame) -> DataFrame:
     return per_version.join(current_version_ids(objects), "object_id", "left_semi")
 
 
+def from_current(objects: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``work(objects)`` for current versions only, where ``work`` keeps ``object_id``.
+
+    Superseded versions are usually few: while their ids fit a broadcast they are left out where
+    the bodies are read, so they are never parsed and nothing is shuffled.  Beyond that the
+    result of ``work`` meets the current ids in a join (:func:`keep_current`).
+    """
+    ids = objects.select("object_id").where(F.col("object_id").isNotNull())
+    superseded = cut_lineage(ids.join(current_version_ids(objects), "object_id", "left_anti"), "superseded")
+    if not fits_broadcast(superseded):
+        return keep_current(work(objects), objects)
+    known = objects.where(F.col("object_id").isNotNull())
+    return work(known.join(F.broadcast(superseded), "object_id", "left_anti"))
+
+
 def current_objects(objects: DataFrame) -> DataFrame:
     """The store's current listing: the current version of every key."""
     return keep_current(objects, objects)

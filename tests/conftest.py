@@ -10,6 +10,7 @@ def spark():
     session = (
         SparkSession.builder.master("local[4]")
         .appName("bundleflat-tests")
+        .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")

@@ -124,4 +124,6 @@ def test_flat_row_count_is_sum_of_entry_lengths(spark, small_dir):
 def test_flagship_plan_has_no_python_and_shuffles_no_bodies(spark, small_dir):
     plan = jobs.flatten_bundles(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "PushedFilters: [IsNotNull(object_key), StringEndsWith(object_key,.json)" in plan
+    scan = next(line for line in plan.splitlines() if "FileScan" in line and "content" in line)
+    assert "StringEndsWith(object_key,.json)" in scan.split("PushedFilters:")[1]
+    assert "Exchange hashpartitioning" not in plan and "SortMergeJoin" not in plan
