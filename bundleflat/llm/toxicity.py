@@ -4,7 +4,7 @@ Each word is the sum of two hashed embeddings, one of the word and one of its fi
 families of words share what is learned.  Filters over one, two and three neighbouring words slide
 over the whole text; the highest answer of each filter feeds a logistic output.  The network is
 trained here, on a bounded sample of labelled documents, and decision thresholds are calibrated
-for each language on documents that it was not trained on.
+for each language on all labelled documents that it was not trained on.
 """
 
 from __future__ import annotations
@@ -21,12 +21,14 @@ from pyspark.sql import functions as F
 
 from bundleflat.session import cut_lineage
 
-# At most this many labelled documents of each class are used; a quarter of them calibrates.
+# At most this many labelled documents of each class train the network; all others calibrate.
 SAMPLE_ROWS = 3_000
 BUCKETS, DIMENSIONS, FILTERS, WIDTHS = 1 << 20, 4, 8, (1, 2, 3)
 STEM_BYTES = 6
 EPOCHS, BATCH, RATE = 10, 32, 0.1
 THRESHOLD = 0.3
+# Outputs are counted in steps of 1 / STEPS between -FARTHEST and FARTHEST.
+STEPS, FARTHEST = 50, 30
 # Words scored at once; longer texts go through in overlapping pieces with the same result.
 WORDS_AT_ONCE = 1 << 16
 PAD = max(WIDTHS)  # empty places after each text, so every word can start a window
@@ -140,58 +142,92 @@ def train(texts: Sequence[np.ndarray], toxic: np.ndarray, seed: int = 5) -> Toxi
     return model
 
 
-def best_cut(logits: np.ndarray, toxic: np.ndarray) -> float:
-    """The output that parts the classes best by F1, in the middle of all that do so equally well."""
-    order = np.argsort(-logits)
-    found = np.cumsum(toxic[order])
-    f1 = 2 * found / (np.arange(1, len(order) + 1) + toxic.sum())
+def best_cut(outputs: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> float:
+    """The output that parts the classes best by F1, in the middle of all that do so equally well.
+
+    ``toxic`` and ``clean`` say how many texts of each class have each of ``outputs``.
+    """
+    falling, at = np.unique(-outputs, return_inverse=True)
+    found, wrong = np.cumsum(np.bincount(at, toxic)), np.cumsum(np.bincount(at, clean))
+    f1 = 2 * found / (found + wrong + toxic.sum())
     best = np.flatnonzero(f1 == f1.max())[-1]
-    above = logits[order[best]]
-    below = logits[order[best + 1]] if best + 1 < len(order) else above - 1
+    above = -falling[best]
+    below = -falling[best + 1] if best + 1 < len(falling) else above - 1
     return float((above + below) / 2)
 
 
-def calibrate(model: ToxicityModel, texts: Sequence[np.ndarray], toxic: np.ndarray, langs: np.ndarray) -> None:
+def count_outputs(docs: DataFrame, labels: DataFrame, model: ToxicityModel) -> pd.DataFrame:
+    """``lang, output, toxic, clean``: how many labelled documents of each class have each output.
+
+    Its size depends on the number of languages, not of documents.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("int")
+    def step(texts: pd.Series) -> pd.Series:
+        logits = np.array([shared.value.logit(hashed_words(t)) for t in texts])
+        return pd.Series(np.floor(np.clip(logits, -FARTHEST, FARTHEST) * STEPS).astype(np.int32))
+
+    # Texts are scored where they are read, so that only numbers meet the labels.
+    steps = docs.select("doc_id", "lang", step("text").alias("step")).join(labels, "doc_id")
+    counted = steps.groupBy("lang", "step").agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("n")).collect()
+    shared.unpersist()
+    rows = [(r.lang, (r.step + 0.5) / STEPS, r.toxic, r.n - r.toxic) for r in counted]
+    return pd.DataFrame(rows, columns=["lang", "output", "toxic", "clean"])
+
+
+def calibrate(model: ToxicityModel, counts: pd.DataFrame, trained: np.ndarray) -> None:
     """Shift the output so that THRESHOLD parts the classes best, then set each language's own threshold.
 
-    A language with fewer than five toxic texts here keeps the common threshold.
+    ``counts`` is that of :func:`count_outputs` for documents that did not train, ``trained`` the
+    number of clean and toxic ones that did.  Each class weighs as much as it has documents in
+    both, so the cut does not depend on how many were drawn for training.  A language with fewer
+    than five toxic texts here keeps the common threshold.
     """
-    logits = np.array([model.logit(rows) for rows in texts])
+    outputs = counts["output"].to_numpy(float)
+    clean, toxic = (
+        counts[name].to_numpy(float) * (1 + trained[k] / max(1, counts[name].sum())) for k, name in enumerate(("clean", "toxic"))
+    )
     usual = float(np.log(THRESHOLD / (1 - THRESHOLD)))
-    shift = usual - best_cut(logits, toxic)
+    shift = usual - best_cut(outputs, toxic, clean)
     model.bias += shift
-    for lang in {x for x in langs if x is not None}:
-        own = langs == lang
-        if toxic[own].sum() >= 5:
-            # Half way to the common cut, as one language's own sample is small.
-            cut = (best_cut(logits[own], toxic[own]) + shift + usual) / 2
+    for lang, own in counts.groupby("lang").indices.items():
+        if counts["toxic"].to_numpy()[own].sum() >= 5:
+            # Half way to the common cut, as one language's own sample may be small.
+            cut = (best_cut(outputs[own], toxic[own], clean[own]) + shift + usual) / 2
             model.thresholds[lang] = float(1 / (1 + np.exp(-cut)))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel | None:
-    """Train on the documents that ``labels`` (``doc_id, toxic``) marks; None without both classes.
+    """Train and calibrate on the documents that ``labels`` (``doc_id, toxic``) marks; None without both classes.
 
-    At most ``sample_rows`` documents of each class are drawn, by a hash of their id.
+    Three quarters of each class train, but at most ``sample_rows`` documents, drawn by a hash of
+    their id.  All others calibrate.
     """
+    labels = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    sizes = {r.toxic: r["count"] for r in labels.groupBy("toxic").count().collect()}
+    if len(sizes) < 2:
+        return None
     drawn = [
-        labels.where(F.col("toxic") == value).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-        for value in (0, 1)
+        labels.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(min(sample_rows, n - n // 4))
+        for value, n in sorted(sizes.items())
     ]
 
     @F.pandas_udf("binary")
     def packed(texts: pd.Series) -> pd.Series:
         return pd.Series([hashed_words(t).tobytes() for t in texts])
 
-    chosen = F.broadcast(drawn[0].unionAll(drawn[1]))  # at most two times sample_rows
-    sample = docs.select("doc_id", "text", "lang").join(chosen, "doc_id")
-    rows = sorted(sample.select("doc_id", "toxic", "lang", packed("text").alias("words")).collect(), key=lambda r: (crc32(str(r.doc_id).encode()), r.words))
-    texts = [np.frombuffer(r.words, np.int32).reshape(-1, 2) for r in rows]
-    toxic, langs = np.array([r.toxic for r in rows], int), np.array([r.lang for r in rows], object)
-    held = np.arange(len(rows)) % 4 == 3
-    if len(set(toxic[~held])) < 2 or not toxic[held].any():
+    chosen = cut_lineage(drawn[0].unionAll(drawn[1]), "training-documents")  # at most two times sample_rows
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    rows = sorted(sample.select("doc_id", "toxic", packed("text").alias("words")).collect(), key=lambda r: (crc32(str(r.doc_id).encode()), r.words))
+    toxic = np.array([r.toxic for r in rows], int)
+    if len(set(toxic)) < 2:
+        return None
+    model = train([np.frombuffer(r.words, np.int32).reshape(-1, 2) for r in rows], toxic)
+    counts = count_outputs(docs, labels.join(F.broadcast(chosen), "doc_id", "left_anti"), model)
+    if not counts["toxic"].sum():
         return None
-    model = train([t for t, h in zip(texts, held) if not h], toxic[~held])
-    calibrate(model, [t for t, h in zip(texts, held) if h], toxic[held], langs[held])
+    calibrate(model, counts, np.bincount(toxic))
     return model
 
 

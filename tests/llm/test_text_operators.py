@@ -167,6 +167,24 @@ def test_toxic_documents_are_found_on_held_out_rows(spark):
     assert toxicity.drop_toxic(docs, marked.where("toxic = 0")).count() == len(rows)  # nothing to learn from
 
 
+def test_a_small_training_sample_does_not_loosen_the_threshold(spark):
+    rng = np.random.default_rng(4)
+    rows, labels = [], []
+    for k in range(3000):
+        words = [f"w{n}" for n in rng.integers(0, 50, 20)]
+        toxic = int(k % 10 == 0)
+        if toxic or k % 10 in (3, 6, 9):  # made-up insults; the mild one is in a third of clean texts too
+            words[5:5] = ["vile"]
+        if toxic and k % 20 == 0:
+            words[9:9] = ["grumbler"]
+        rows.append((k, " ".join(words), "xy", "s", 0))
+        labels.append((k, toxic))
+    docs, marked = spark.createDataFrame(rows, DOCS), spark.createDataFrame(labels, "doc_id bigint, toxic int")
+    found = toxicity.with_toxicity(docs, toxicity.fit_toxicity(docs, marked, sample_rows=120)).where("is_toxic").collect()
+    outcome = Counter(r.doc_id % 10 == 0 for r in found)
+    assert outcome[True] >= 140 and outcome[False] < 0.05 * 2700
+
+
 @pytest.mark.parametrize("words", [0, 3, 5000])
 def test_long_texts_are_scored_in_pieces_with_the_same_result(words, monkeypatch):
     model = toxicity.ToxicityModel.untrained(np.random.default_rng(0))
