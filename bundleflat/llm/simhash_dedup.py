@@ -166,7 +166,30 @@ def group_near_documents(
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
-    """``docs`` with only the document of the smallest ``doc_id`` of each near-duplicate group."""
-    groups = group_near_documents(docs, shingle, distance)
-    dropped = cut_lineage(groups.where("doc_id <> component_id").select("doc_id"), "near-copies")
-    return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with exactly one row of each near-duplicate group: that of the smallest ``doc_id``.
+
+    A row is told by its ``doc_id`` and text, so ids may repeat or be null; null ids come last.
+    Of rows equal in both, one stays.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    prints = with_fingerprints(docs.select(row.alias("doc_id"), "text"), shingle).withColumnRenamed("doc_id", "row")
+    prints = cut_lineage(prints, "fingerprints")
+    firsts = cut_lineage(prints.groupBy("fingerprint").agg(F.min("row").alias("first")), "fingerprint-firsts")
+    # Fingerprints stand for themselves here, as ids may be missing or shared.
+    links = fingerprint_links(firsts.select(F.col("fingerprint").alias("id"), "fingerprint"), distance).where("src <> dst")
+    groups = cut_lineage(group_links(links).withColumnRenamed("id", "fingerprint").join(firsts, "fingerprint"), "near-groups")
+    best = groups.groupBy("component").agg(F.min("first").alias("best"))
+    linked = groups.join(broadcast_if_small(best), "component").select("fingerprint", "best")
+    kept = firsts.join(broadcast_if_small(linked), "fingerprint", "left").select("fingerprint", F.coalesce("best", "first").alias("kept"))
+    marked = prints.join(broadcast_if_small(kept), "fingerprint").select("row.doc_id", "row.text_hash", (F.col("row") == F.col("kept")).alias("stays"))
+    # Rows that go, and those that stay once but occur more often.
+    several = marked.groupBy("doc_id", "text_hash", "stays").agg(F.count(F.lit(1)).alias("n")).where("not stays or n > 1")
+    several = cut_lineage(several, "near-copies")
+
+    def joined(keys: DataFrame, how: str) -> DataFrame:
+        same = F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")) & (F.xxhash64("d.text") == F.col("k.text_hash"))
+        return docs.alias("d").join(broadcast_if_small(keys).alias("k"), same, how).select("d.*")
+
+    once = joined(several, "left_anti")
+    repeated = several.where("stays")
+    return once if repeated.isEmpty() else once.unionAll(joined(repeated, "left_semi").dropDuplicates(["doc_id", "text"]))

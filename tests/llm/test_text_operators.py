@@ -129,6 +129,18 @@ def test_near_documents_equal_a_search_by_hand(spark):
     assert simhash_dedup.group_near_documents(documents(spark, texts).where("false")).count() == 0
 
 
+def test_one_row_of_each_group_stays_where_ids_repeat_or_are_null(spark):
+    rng = np.random.default_rng(6)
+    a, b, c, d = (" ".join(f"w{n}" for n in rng.integers(0, 500, 120)) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a), (3, b), (None, b), (None, c), (None, c), (1, d), (4, None), (4, None)]
+    docs = spark.createDataFrame([(k, t, None, "s", 0) for k, t in rows], DOCS)
+    kept = Counter((r.doc_id, r.text) for r in simhash_dedup.keep_one_of_each(docs).collect())
+    assert kept == Counter([(1, a), (3, b), (None, c), (1, d), (4, None)])
+    # One id with two texts, one of them a copy: the other text stays.
+    docs = spark.createDataFrame([(k, t, None, "s", 0) for k, t in [(1, a), (2, a), (2, b)]], DOCS)
+    assert {(r.doc_id, r.text) for r in simhash_dedup.keep_one_of_each(docs).collect()} == {(1, a), (2, b)}
+
+
 def test_near_fingerprints_are_all_connected(spark, monkeypatch):
     rng = np.random.default_rng(2)
     codes = {int(c) for c in rng.integers(0, 1 << 63, 60)}
