@@ -27,6 +27,8 @@ BUCKETS, DIMENSIONS, FILTERS, WIDTHS = 1 << 20, 4, 8, (1, 2, 3)
 STEM_BYTES = 6
 EPOCHS, BATCH, RATE = 10, 32, 0.1
 THRESHOLD = 0.3
+# With fewer toxic documents than this, all of them train and the common threshold holds.
+FEWEST_TO_SPLIT = 8
 # Outputs are counted in steps of 1 / STEPS between -FARTHEST and FARTHEST.
 STEPS, FARTHEST = 50, 30
 # Words scored at once; longer texts go through in overlapping pieces with the same result.
@@ -202,15 +204,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
     """Train and calibrate on the documents that ``labels`` (``doc_id, toxic``) marks; None without both classes.
 
     Three quarters of each class train, but at most ``sample_rows`` documents, drawn by a hash of
-    their id.  All others calibrate.
+    their id.  All others calibrate.  With fewer than FEWEST_TO_SPLIT toxic documents all of those
+    train, and THRESHOLD applies to the output as trained.
     """
     labels = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     sizes = {r.toxic: r["count"] for r in labels.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return None
+    part = {value: n if value and n < FEWEST_TO_SPLIT else n - n // 4 for value, n in sizes.items()}
     drawn = [
-        labels.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(min(sample_rows, n - n // 4))
-        for value, n in sorted(sizes.items())
+        labels.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(min(sample_rows, part[value]))
+        for value in (0, 1)
     ]
 
     @F.pandas_udf("binary")
@@ -225,9 +229,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
         return None
     model = train([np.frombuffer(r.words, np.int32).reshape(-1, 2) for r in rows], toxic)
     counts = count_outputs(docs, labels.join(F.broadcast(chosen), "doc_id", "left_anti"), model)
-    if not counts["toxic"].sum():
-        return None
-    calibrate(model, counts, np.bincount(toxic))
+    if counts["toxic"].sum():
+        calibrate(model, counts, np.bincount(toxic))
     return model
 
 

@@ -197,6 +197,17 @@ def test_a_small_training_sample_does_not_loosen_the_threshold(spark):
     assert outcome[True] >= 140 and outcome[False] < 0.05 * 2700
 
 
+@pytest.mark.parametrize("few", [1, 3])
+def test_very_few_toxic_labels_still_make_a_model(spark, few):
+    rng = np.random.default_rng(7)
+    texts = [" ".join(f"w{n}" for n in rng.integers(0, 50, 20)) for _ in range(400)]
+    texts[:20] = [f"{t} vile grumbler" for t in texts[:20]]  # made-up insults
+    docs = documents(spark, texts)
+    marked = spark.createDataFrame([(k, int(k < few)) for k in [*range(few), *range(20, 300)]], "doc_id bigint, toxic int")
+    kept = {r.doc_id for r in toxicity.drop_toxic(docs, marked).collect()}
+    assert not kept & set(range(20)) and len(kept) >= 0.97 * 380
+
+
 @pytest.mark.parametrize("words", [0, 3, 5000])
 def test_long_texts_are_scored_in_pieces_with_the_same_result(words, monkeypatch):
     model = toxicity.ToxicityModel.untrained(np.random.default_rng(0))
