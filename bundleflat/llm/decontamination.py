@@ -91,16 +91,22 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
     )
 
 
-def _with_hits(docs: DataFrame, hits: DataFrame, how: str) -> DataFrame:
-    """Join by document and text, a null ``doc_id`` included.
+def _with_hits(docs: DataFrame, hits: DataFrame, how: str, also: Column | None = None) -> DataFrame:
+    """Join by document and text, a null ``doc_id`` included, and by the condition ``also`` if given.
 
     The hits are written first, so that they can be sent to the documents where they are few; the
     texts themselves then stay where they are.
     """
     same = F.col("d.doc_id").eqNullSafe(F.col("h.doc_id")) & (F.xxhash64("d.text") == F.col("h.text_hash"))
+    same = same if also is None else same & also
     return docs.alias("d").join(broadcast_if_small(cut_lineage(hits, "benchmark-hits")).alias("h"), same, how)
 
 
+def words_hit() -> Column:
+    """How many words lie in ``spans``, each counted once."""
+    return F.size(F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s.start, s.start + s.n - 1)))))
+
+
 def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """One row per document: its words, the words inside benchmark windows, and the items found.
 
@@ -110,9 +116,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = WI
     hits = benchmark_hits(docs, benchmark, window).select(
         "doc_id",
         "text_hash",
-        F.size(
-            F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s.start, s.start + s.n - 1))))
-        ).alias("n_hit"),
+        words_hit().alias("n_hit"),
         F.array_sort(F.transform("items", lambda i: i.cast("string"))).alias("items"),
     )
     counted = docs.select("doc_id", "text", F.size(words(F.col("text"))).alias("n_words"))
@@ -129,8 +133,16 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = WI
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark window; other rows are unchanged."""
-    return _with_hits(docs, benchmark_hits(docs, benchmark, window), "left_anti")
+    """``docs`` without the documents that repeat benchmark items; other rows are unchanged.
+
+    One full window is enough.  Items shorter than a window may be everyday words, so they count
+    only where benchmark words make up more than half of the document.
+    """
+    hits = benchmark_hits(docs, benchmark, window).select(
+        "doc_id", "text_hash", F.exists("spans", lambda s: s.n >= window).alias("whole"), words_hit().alias("n_hit")
+    )
+    mostly = F.col("h.n_hit") * 2 > F.size(words(F.col("d.text")))
+    return _with_hits(docs, hits, "left_anti", F.col("h.whole") | mostly)
 
 
 def remove_spans(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:

@@ -53,6 +53,14 @@ def test_contamination_equals_a_search_by_hand(spark):
     assert clean == {k for k, row in found.items() if not row[-1]}
 
 
+def test_a_short_benchmark_item_removes_only_documents_it_covers(spark):
+    docs = documents(spark, ["Yes.", "yes, we went to the market and came home late", f"so {PASSAGE} and much more " + "text " * 50, "no"])
+    benchmark = spark.createDataFrame([(1, "yes"), (2, PASSAGE)], "item_id bigint, text string")
+    assert {r.doc_id for r in decontamination.remove_contaminated(docs, benchmark).collect()} == {1, 3}
+    report = decontamination.contamination_report(docs, benchmark).collect()
+    assert {r.doc_id for r in report if r.contaminated} == {0, 1, 2}
+
+
 def test_empty_tables_and_removed_spans(spark):
     docs = documents(spark, [f"Keep, {PASSAGE}. This too!", "all clean", None])
     benchmark = spark.createDataFrame([(1, PASSAGE)], "item_id bigint, text string")
