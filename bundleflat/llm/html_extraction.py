@@ -14,7 +14,7 @@ from __future__ import annotations
 import html
 import random
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from zlib import crc32
 
@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 
 PATH_SIZE, WORD_SIZE, HIDDEN = 512, 16, 16
 TRAINING_PAGES, TEXT_PAGES = 2_000, 200
+# Characters of text, not of markup, that each of those pages supplies at most.
+TEXT_CHARS = 20_000
 EPOCHS, BATCH, RATE = 6, 25, 0.01
 
 MARKUP = re.compile(
@@ -347,17 +349,31 @@ def main_texts(labeller: BlockLabeller, pages: Sequence[str | None], at_once: in
     return out
 
 
+def texts_within(page: str, chars: int) -> Iterator[str]:
+    """The texts of the page's blocks, up to ``chars`` characters in all."""
+    for _, text, _ in leaf_blocks(page):
+        if chars <= 0:
+            return
+        yield text[:chars]
+        chars -= len(text)
+
+
 def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars`` of every row of ``pages`` (``page_id, url, html``).
 
     A null or empty page has an empty text.  The words for training come from at most TEXT_PAGES
-    pages; every page is labelled whole.
+    pages, the first TEXT_CHARS characters of the text of each; every page is labelled whole.
     """
-    drawn = pages.where(F.length("html") > 0).select(F.xxhash64("html").alias("h"), F.substring("html", 1, 20_000).alias("html"))
-    # Only hashes are compared across the table; the drawn pages alone reach the driver, copies once.
+
+    @F.pandas_udf("array<string>")
+    def first_texts(htmls: pd.Series) -> pd.Series:
+        return pd.Series([list(texts_within(html, TEXT_CHARS)) for html in htmls], dtype=object)
+
+    drawn = pages.where(F.length("html") > 0).select(F.xxhash64("html").alias("h"), "html")
+    # Only hashes are compared across the table; the drawn pages' texts alone reach the driver, copies once.
     chosen = [row.h for row in drawn.select("h").distinct().orderBy("h").limit(TEXT_PAGES).collect()]
-    rows = sorted(drawn.where(F.col("h").isin(chosen)).dropDuplicates(["h"]).collect()) if chosen else []
-    texts = [text for row in rows for _, text, _ in leaf_blocks(row.html)]
+    found = drawn.where(F.col("h").isin(chosen)).select("h", first_texts("html").alias("texts")).dropDuplicates(["h"])
+    texts = [text for row in (sorted(found.collect()) if chosen else []) for text in row.texts]
     shared = pages.sparkSession.sparkContext.broadcast(train_labeller(texts))  # some 100 KB
 
     @F.pandas_udf("string")

@@ -71,6 +71,14 @@ def test_main_text_of_pages_in_unseen_layouts(spark):
     assert texts == {1: ("A & B One two. Three Four.", 26), 2: ("", 0), 3: ("", 0), 4: ("", 0)}
 
 
+def test_training_words_are_found_behind_long_scripts(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(html_extraction, "train_labeller", seen.extend)
+    page = f"<html><head><script>{'x = 1; ' * 5000}</script></head><body><p>harbour news</p><p>{'word ' * 9000}</p></body></html>"
+    html_extraction.extract_text(spark.createDataFrame([(1, "u", page), (2, "u", page)], "page_id bigint, url string, html string"))
+    assert seen[0] == "harbour news" and sum(map(len, seen)) == html_extraction.TEXT_CHARS
+
+
 def test_vector_links_equal_all_comparisons(spark, monkeypatch):
     rng = np.random.default_rng(4)
     rows = []
