@@ -191,8 +191,8 @@ def frequent_phrases(
 
     The first table is ``lang, words, phrase, n``, the second ``lang, n_words``.
     """
-    # Half of what would be usual in the sample, so that few frequent phrases stay out.
-    usual = max(1, int(min_count * sample_share / 2))
+    # A lower bar would leave fewer phrases for later passes, but have far more counted in vain.
+    usual = max(1, round(min_count * sample_share))
     sampled = count_phrases(docs.sample(sample_share, seed=11))
     bits = phrase_bits(sampled.where((F.col("n") >= usual) & (F.col("words") < LONGEST)))
 

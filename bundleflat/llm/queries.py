@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bundleflat.llm import (
     byte_bpe,
     decontamination,
     embedding_dedup,
     html_extraction,
+    lm_scoring,
+    merkle_manifest,
+    phrase_mining,
     sharding,
     simhash_dedup,
     toxicity,
@@ -73,3 +77,19 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     return html_extraction.extract_text(table(spark, folder, "pages"))
+
+
+def manifest_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's proof against the manifest, for copies of which a fifth has lost its capitals."""
+    return merkle_manifest.verify_documents(table(spark, folder, "documents"), merkle_manifest.tampered_text())
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest collocations of every language."""
+    return phrase_mining.top_phrases(table(spark, folder, "documents"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is to a model that has not seen a seventh of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return lm_scoring.score_documents(table(spark, folder, "documents"), held_out)
