@@ -11,8 +11,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-WINDOW = 64  # subwords seen at once
-FRESH = 48  # of these, the last ones are scored; the others are their context
+WINDOW = 40  # subwords seen at once
+FRESH = 32  # of these, the last ones are scored; the others are their context
 DIMENSIONS = 16
 CLASSES, OWN = 192, 160  # all classes, and those of a single subword
 INPUTS = 4096  # frequent subwords with an embedding of their own; the others share one

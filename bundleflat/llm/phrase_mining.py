@@ -3,8 +3,9 @@
 Frequent phrases are mined by Toivonen's method.  A sample of the documents proposes phrases.  One
 pass over all documents then counts these and their negative border exactly: every phrase whose
 parts, without its first and without its last word, are both proposed.  A frequent phrase that was
-not proposed opens phrases which that pass left out; they are counted in further passes until no
-such phrase is left.  The sample thus decides how many passes there are, never what is found.
+not proposed opens phrases which that pass left out.  A second pass counts them, and whatever they
+open in turn, so that nothing is left.  The sample thus decides how much each pass counts, never
+what is found.
 
 What is proposed goes to the tasks as a table of bits of a fixed size.  Two phrases may share a
 bit; then some phrase is counted in vain.
@@ -12,7 +13,7 @@ bit; then some phrase is counted in vain.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +26,13 @@ from bundleflat.session import broadcast_if_small, cut_lineage
 
 LONGEST = 4  # words in a phrase
 MIN_COUNT = 30
-SAMPLE_SHARE = 0.1
+SAMPLE_SHARE = 0.05
 BITS = 1 << 27  # of the table of proposed phrases: 16 MB
-WORDS_AT_ONCE = 1 << 20  # three word numbers fit in 63 bits
+WORDS_AT_ONCE = 1 << 20
 UNKNOWN_LANGUAGE = "und"
 
-COUNTS = "lang string, words int, phrase string, code bigint, n bigint"
+# A language and a phrase in one text, parted by the last tab: no phrase holds one.
+COUNTS = "key string, n bigint"
 
 # A-Z in lower case; signs and line ends that part a text into pieces all become full stops.
 _FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz.........")
@@ -58,6 +60,26 @@ def _joined(codes: np.ndarray, word_codes: np.ndarray) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
 
 
+def phrase_codes(keys: list[bytes]) -> np.ndarray:
+    """The code of every phrase, as its occurrences in texts have it."""
+    codes = np.zeros(len(keys), np.uint64)
+    by_word = np.zeros((len(keys), LONGEST), np.uint64)
+    sizes = np.zeros(len(keys), int)
+    for row, key in enumerate(keys):
+        lang, phrase = key.rsplit(b"\t", 1)
+        words = phrase.split(b" ")
+        sizes[row] = len(words)
+        by_word[row, : len(words)] = _word_codes(lang, words)
+    codes = by_word[:, 0]
+    for k in range(1, LONGEST):
+        codes = np.where(sizes > k, _joined(codes, by_word[:, k]), codes)
+    return codes
+
+
+def _word_codes(lang: bytes, words: Iterable[bytes]) -> np.ndarray:
+    return np.array([xxh3_64_intdigest(word, 0) for word in words], np.uint64) ^ np.uint64(xxh3_64_intdigest(lang, 1))
+
+
 def _has(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
     place = codes % np.uint64(len(bits) * 8)
     return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
@@ -67,8 +89,8 @@ class PhraseCounter:
     """Counts phrases in texts of one language.
 
     With ``bits`` only those are counted whose parts are both proposed there, except for single
-    words, which always are.  With ``done`` as well, the bits of earlier passes, only phrases are
-    counted that those passes left out.
+    words, which always are.  With ``done`` as well, the bits of an earlier pass, those phrases are
+    counted that it left out, if each part is proposed or was left out like them.
     """
 
     def __init__(self, lang: str, bits: np.ndarray | None = None, done: np.ndarray | None = None) -> None:
@@ -99,50 +121,47 @@ class PhraseCounter:
             fresh[at : at + known] = False
             at += len(numbers) + 1
         words = pa.array(list(self.numbers), pa.binary())
-        language = self.lang.encode()
-        word_codes = np.array([xxh3_64_intdigest(w, 0) for w in self.numbers], np.uint64) ^ np.uint64(xxh3_64_intdigest(language, 1))
+        word_codes = _word_codes(self.lang.encode(), self.numbers)
         self.reset()
 
         if self.done is None:
             seen = np.bincount(ids[fresh], minlength=len(words))
             some = np.flatnonzero(seen[1:]) + 1
-            yield self._batch(1, words.take(pa.array(some)), word_codes[some], seen[some])
+            yield self._batch(words.take(pa.array(some)), seen[some])
         in_place = word_codes[ids]
-        codes, inside = in_place, ids != 0
+        # All arrays have an entry for each place, about the phrase of the current length that begins there.
+        codes, inside, left_out = in_place, ids != 0, np.zeros(len(ids), bool)
         for length in range(2, LONGEST + 1):
             n = len(ids) - length + 1
-            inside = inside[:n] & (ids[length - 1 :] != 0)
-            chosen = inside.copy()
+            chosen = inside = inside[:n] & (ids[length - 1 :] != 0)
+            # A phrase's parts begin at its own place and at the next one.
             if self.bits is not None:
-                known = _has(self.bits, codes)
-                # The codes of the last words are those of the phrase that begins one word later.
-                chosen &= known[:n] & known[1 : n + 1]
+                parts = _has(self.bits, codes) | left_out
+                chosen = chosen & parts[:n] & parts[1 : n + 1]
+            left_out = np.zeros(n, bool)
             if self.done is not None:
                 counted = _has(self.done, codes)
-                chosen &= ~(counted[:n] & counted[1 : n + 1])
+                chosen = left_out = chosen & ~(counted[:n] & counted[1 : n + 1])
             codes = _joined(codes[:n], in_place[length - 1 :])
             places = np.flatnonzero(chosen & fresh[length - 1 :])
             if len(places):
-                yield self._phrases(length, ids, places, words, codes)
+                yield self._phrases(length, ids, places, words)
 
-    def _phrases(self, length: int, ids: np.ndarray, places: np.ndarray, words: pa.Array, codes: np.ndarray) -> pa.RecordBatch:
+    def _phrases(self, length: int, ids: np.ndarray, places: np.ndarray, words: pa.Array) -> pa.RecordBatch:
         """Counts of the phrases at ``places``, told apart by their words, not by their codes."""
-        key = ids[places]
+        key, bound = ids[places], len(words)
         for step in range(1, length):
-            if step == 3:  # numbers of the first three words, so that another one fits
+            if bound * len(words) >= 1 << 63:  # number the phrases so far, so that another word fits
                 key = np.unique(key, return_inverse=True)[1]
-            key = key * len(words) + ids[places + step]
+                bound = len(key)
+            key, bound = key * len(words) + ids[places + step], bound * len(words)
         _, first, n = np.unique(key, return_index=True, return_counts=True)
         first = places[first]
-        parts = [words.take(pa.array(ids[first + step])) for step in range(length)]
-        return self._batch(length, pc.binary_join_element_wise(*parts, b" "), codes[first], n)
+        return self._batch(pc.binary_join_element_wise(*[words.take(pa.array(ids[first + k])) for k in range(length)], b" "), n)
 
-    def _batch(self, length: int, phrases: pa.Array, codes: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        columns = [
-            pa.array([self.lang] * len(n), pa.string()), pa.array(np.full(len(n), length, np.int32)), phrases.cast(pa.string()),
-            pa.array(codes.astype(np.uint64).view(np.int64)), pa.array(n.astype(np.int64)),
-        ]
-        return pa.RecordBatch.from_arrays(columns, ["lang", "words", "phrase", "code", "n"])
+    def _batch(self, phrases: pa.Array, n: np.ndarray) -> pa.RecordBatch:
+        keys = pc.binary_join_element_wise(pa.scalar(self.lang.encode()), phrases, b"\t").cast(pa.string())
+        return pa.RecordBatch.from_arrays([keys, pa.array(n.astype(np.int64))], ["key", "n"])
 
 
 def count_phrases(docs: DataFrame, bits: np.ndarray | None = None, done: np.ndarray | None = None) -> DataFrame:
@@ -169,18 +188,24 @@ def count_phrases(docs: DataFrame, bits: np.ndarray | None = None, done: np.ndar
             yield from counter.counts()
 
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang"), "text")
-    found = texts.mapInArrow(count, COUNTS)
-    return found.groupBy("lang", "words", "phrase").agg(F.first("code").alias("code"), F.sum("n").alias("n"))
+    # Tasks have little left to add up before the shuffle, so the rows are sent on as they come.
+    found = texts.mapInArrow(count, COUNTS).repartition("key").groupBy("key").agg(F.sum("n").alias("n"))
+    return found.withColumn("words", F.size(F.split(F.substring_index("key", "\t", -1), " ", -1)))
 
 
 def phrase_bits(phrases: DataFrame, size: int = BITS) -> np.ndarray:
     """A table of ``size`` bits with that of every phrase set.  Its size does not depend on the phrases."""
-    place = F.expr(f"pmod(code, {size})")  # a power of two, so the sign does not matter
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = phrase_codes(batch.column(0).cast(pa.binary()).to_pylist()) % np.uint64(size)
+            yield pa.RecordBatch.from_arrays([pa.array(place.astype(np.int64))], ["place"])
+
     bit = F.expr("shiftleft(1L, int(place % 64))")
-    parts = phrases.select(place.alias("place")).groupBy((F.shiftright("place", 6)).alias("part")).agg(F.bit_or(bit).alias("bits"))
+    found = phrases.select("key").mapInArrow(places, "place bigint")
+    parts = found.groupBy(F.shiftright("place", 6).alias("part")).agg(F.bit_or(bit).alias("bits")).toArrow()
     table = np.zeros(size // 64, np.int64)
-    found = parts.toArrow()
-    table[found["part"].to_numpy()] = found["bits"].to_numpy()
+    table[parts["part"].to_numpy()] = parts["bits"].to_numpy()
     return table.view(np.uint8)
 
 
@@ -197,20 +222,20 @@ def frequent_phrases(
     bits = phrase_bits(sampled.where((F.col("n") >= usual) & (F.col("words") < LONGEST)))
 
     counted = cut_lineage(count_phrases(docs, bits).where((F.col("n") >= min_count) | (F.col("words") == 1)), "phrases")
-    totals = counted.where("words = 1").groupBy("lang").agg(F.sum("n").alias("n_words"))
-    frequent = [counted.where(F.col("n") >= min_count)]
-    while True:
-        # Frequent phrases whose bit is not set were not proposed: longer ones that hold them are not counted yet.
-        grown = bits | phrase_bits(frequent[-1].where(F.col("words") < LONGEST))
-        if (grown == bits).all():
-            break
+    frequent = counted.where(F.col("n") >= min_count)
+    # Frequent phrases whose bit is not set were not proposed: longer ones that hold them are not counted yet.
+    grown = bits | phrase_bits(frequent.where(F.col("words") < LONGEST))
+    if (grown != bits).any():
         missed = count_phrases(docs, grown, bits).where(F.col("n") >= min_count)
-        frequent.append(cut_lineage(missed, "missed-phrases"))
-        bits = grown
-    every = frequent[0]
-    for more in frequent[1:]:
-        every = every.unionAll(more)
-    return every.select("lang", "words", "phrase", "n"), totals
+        frequent = frequent.unionAll(cut_lineage(missed, "missed-phrases"))
+
+    def parted(df: DataFrame) -> DataFrame:
+        phrase = F.substring_index("key", "\t", -1)
+        lang = F.substring("key", F.lit(1), F.char_length("key") - F.char_length(phrase) - 1)
+        return df.select(lang.alias("lang"), "words", phrase.alias("phrase"), "n")
+
+    totals = parted(counted.where("words = 1")).groupBy("lang").agg(F.sum("n").alias("n_words"))
+    return parted(frequent), totals
 
 
 def _first_words(n: Column | str) -> Column:
