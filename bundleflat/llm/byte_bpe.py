@@ -212,6 +212,30 @@ def encode_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
     return docs.mapInArrow(encode, StructType([*docs.schema.fields, StructField("token_ids", ArrayType(IntegerType()))]))
 
 
+def encode_and_decode(docs: DataFrame, folder: str | None = None, recent: int = 50_000) -> DataFrame:
+    """``docs`` with ``token_ids`` as last column and ``text`` as these decode, both in one step.
+
+    Each task has one tokenizer, which keeps at most ``recent`` pieces.  A null text stays null and
+    has no tokens.  A column named ``token_ids`` is replaced.
+    """
+    bpe = load_tokenizer(folder)
+    bpe.recent = recent
+    shared = docs.sparkSession.sparkContext.broadcast(bpe)
+    docs = docs.drop("token_ids")
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _few_at_a_time(batches):
+            given = batch.column("text").to_pylist()
+            found = [shared.value.encode(text or "") for text in given]
+            texts = [None if text is None else shared.value.decode(ids.tolist()).decode() for text, ids in zip(given, found)]
+            ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+            ids = pa.ListArray.from_arrays(ends, np.concatenate(found).view(np.int32))
+            decoded = batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
+            yield pa.RecordBatch.from_arrays([*decoded.columns, ids], [*batch.schema.names, "token_ids"])
+
+    return docs.mapInArrow(both, StructType([*docs.schema.fields, StructField("token_ids", ArrayType(IntegerType()))]))
+
+
 def decode_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
     """``docs`` with ``text`` decoded from ``token_ids``; null where those are.
 

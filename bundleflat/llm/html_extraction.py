@@ -28,9 +28,12 @@ TRAINING_PAGES, TEXT_PAGES = 2_000, 200
 # Characters of text, not of markup, that each of those pages supplies at most.
 TEXT_CHARS = 20_000
 EPOCHS, BATCH, RATE = 6, 25, 0.01
+BLOCKS_AT_ONCE = 1 << 14  # labelled together, padding included, but for single pages with more
 
+# Quotes open a value only directly after its equals sign; elsewhere they are characters like any other.
+VALUE = r"""=\s*(?:"[^"]*"|'[^']*'|[^\s"'>][^\s>]*)?"""
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?][^>]*>",
+    rf"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|{VALUE})*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?][^>]*>",
     re.DOTALL,
 )
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -157,8 +160,12 @@ class BlockLabeller:
 
     def _read(self, x: np.ndarray, way: str) -> tuple[np.ndarray, list]:
         """Hidden states for ``x`` (time, page, feature), and what the backward pass needs."""
-        steps, pages, _ = x.shape
-        given = x @ self.weights[f"{way} input"] + self.weights[f"{way} bias"]
+        return self._run(x @ self.weights[f"{way} input"], way)
+
+    def _run(self, given: np.ndarray, way: str) -> tuple[np.ndarray, list]:
+        """The same for what the features of each block have already become at the gates."""
+        steps, pages, _ = given.shape
+        given = given + self.weights[f"{way} bias"]
         h = c = np.zeros((pages, HIDDEN), np.float32)
         states, kept = np.empty((steps, pages, HIDDEN), np.float32), []
         for t in range(steps):
@@ -200,12 +207,17 @@ class BlockLabeller:
             turned[: len(page), k] = np.arange(len(page))[::-1]
         return x, turned
 
+    def gates(self, blocks: Sequence[tuple[tuple[str, ...], str, float]], part: int = 2048) -> np.ndarray:
+        """What the blocks' features become at the gates of both directions; few features are held at once."""
+        both = np.hstack([self.weights["forward input"], self.weights["backward input"]])
+        return np.concatenate([page_vectors(blocks[k : k + part]) @ both for k in range(0, len(blocks), part)])
+
     def labels(self, pages: Sequence[np.ndarray]) -> list[np.ndarray]:
-        """For each page which blocks are main text.  Pages must have blocks."""
+        """For each page, given by its ``gates``, which blocks are main text.  Pages must have blocks."""
         x, turned = self._batch(pages)
         column = np.arange(len(pages))
-        forward, _ = self._read(x, "forward")
-        backward, _ = self._read(x[turned, column], "backward")
+        forward, _ = self._run(x[:, :, : 4 * HIDDEN], "forward")
+        backward, _ = self._run(x[turned, column, 4 * HIDDEN :], "backward")
         out = np.concatenate([forward, backward[turned, column]], axis=2) @ self.weights["output"] + self.weights["output bias"]
         return [out[: len(page), k] > 0 for k, page in enumerate(pages)]
 
@@ -341,10 +353,11 @@ def main_texts(labeller: BlockLabeller, pages: Sequence[str | None], at_once: in
     blocks = [leaf_blocks(page) for page in pages]
     out = [""] * len(pages)
     # Pages of like length go together, so that little is padded.
-    order = sorted((k for k in range(len(pages)) if blocks[k]), key=lambda k: len(blocks[k]))
-    for start in range(0, len(order), at_once):
-        chosen = order[start : start + at_once]
-        for k, main in zip(chosen, labeller.labels([page_vectors(blocks[k]) for k in chosen])):
+    waiting = sorted((k for k in range(len(pages)) if blocks[k]), key=lambda k: len(blocks[k]))
+    while waiting:
+        room = min(at_once, max(1, BLOCKS_AT_ONCE // len(blocks[waiting[-1]])))
+        chosen, waiting = waiting[-room:], waiting[:-room]
+        for k, main in zip(chosen, labeller.labels([labeller.gates(blocks[k]) for k in chosen])):
             out[k] = " ".join(text for (_, text, _), is_main in zip(blocks[k], main) if is_main)
     return out
 

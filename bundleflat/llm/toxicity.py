@@ -271,6 +271,8 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those that are toxic by their language's threshold."""
+    """``docs`` without those that are toxic by their language's threshold; all columns are kept as they are."""
     model = fit_toxicity(docs, labels)
-    return with_toxicity(docs.select("*"), model).where(~F.col("is_toxic")).select(*docs.columns)
+    row = F.struct(*[F.col(f"`{name}`") for name in docs.columns])
+    scored = with_toxicity(docs.select(row.alias("row"), "text", "lang"), model)
+    return scored.where(~F.col("is_toxic")).select("row.*")

@@ -60,7 +60,7 @@ def test_main_text_of_pages_in_unseen_layouts(spark):
     labeller = html_extraction.train_labeller(words, pages=1200)
     right = total = 0
     for page, main in made:
-        found = labeller.labels([html_extraction.page_vectors(html_extraction.leaf_blocks(page))])[0]
+        found = labeller.labels([labeller.gates(html_extraction.leaf_blocks(page))])[0]
         right, total = right + int((found == np.array(main)).sum()), total + len(main)
     assert right / total > 0.98
     rows = [
@@ -126,3 +126,24 @@ def test_conversations_come_back_from_shared_sequences(spark):
     one = chat_format.pack_conversations(rows.where("conv_id in (1, 2, 3, 4, 7)").coalesce(1)).collect()
     assert sum(len(s.segments) for s in one) <= 6 * len(one)
     assert chat_format.pack_conversations(rows.where("false")).count() == 0
+
+
+def test_quotes_in_markup_lose_no_text():
+    pages = {
+        "<p title=Tom's>Second one.</p><p>It's third.</p>": ["Second one.", "It's third."],
+        """<p 'odd' x="a>b" y='c>d'>One</p><p data-x=">">Two</p>""": ["One", "Two"],
+        "<a href=/q?n='x>Link</a> and <b title = 'a > b'>more</b>": ["Link and more"],
+        """<p title="never closed>One</p><p>Two</p>""": ["One", "Two"],
+    }
+    for page, texts in pages.items():
+        assert [text for _, text, _ in html_extraction.leaf_blocks(page)] == texts
+    deep = "<div>" * 1500 + "inside" + "</div>" * 1500 + "<p>after</p>"
+    assert [text for _, text, _ in html_extraction.leaf_blocks(deep)] == ["inside", "after"]
+
+
+def test_pages_are_labelled_alike_alone_and_together(monkeypatch):
+    labeller = html_extraction.BlockLabeller()
+    pages = ["".join(f"<p>{k} word {'x' * (k % 7)}</p>" for k in range(n)) for n in (0, 1, 5, 40, 300)]
+    alone = [html_extraction.main_texts(labeller, [page])[0] for page in pages]
+    monkeypatch.setattr(html_extraction, "BLOCKS_AT_ONCE", 100)
+    assert html_extraction.main_texts(labeller, pages) == alone
