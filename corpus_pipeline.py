@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bundleflat.llm.byte_bpe import decode_documents, encode_documents
+from bundleflat.llm.byte_bpe import encode_and_decode
 from bundleflat.llm.decontamination import remove_contaminated
 from bundleflat.llm.simhash_dedup import keep_one_of_each
 from bundleflat.llm.toxicity import drop_toxic
@@ -29,8 +29,8 @@ def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Adds ``token_ids``; ``text`` is what they decode to."""
-    return decode_documents(encode_documents(docs))
+    """Adds ``token_ids``; ``text`` is what they decode to, and null where it was."""
+    return encode_and_decode(docs)
 
 
 STAGES = [
