@@ -97,13 +97,15 @@ def _with_single_value(df: DataFrame, content: str, exact_ids: bool = False) ->
     return step.select(*keep, "_text", F.when(single, F.get("_values", F.lit(0))).alias("_doc"), large.alias("_large")), keep
 
 
-def with_parsed_body(df: DataFrame, content: str = "content", out: str = "doc") -> DataFrame:
+def with_parsed_body(df: DataFrame, content: str = "content", out: str = "doc", exact_ids: bool = False) -> DataFrame:
     """Replace the body column ``content`` with ``out``: the body as a VARIANT, or null when it
     is not readable (see the module notes).  The body is parsed once per row.
 
+    With ``exact_ids`` numbers under a key ``id`` are read as text, so they keep every digit.
+
     A readable body that is too large for a VARIANT raises an error; :func:`with_entry_lists`
     reads such bodies too."""
-    step, keep = _with_single_value(df, content)
+    step, keep = _with_single_value(df, content, exact_ids)
     message = F.concat(F.lit("a body is too large to read: bytes "), F.octet_length("_text").cast("string"))
     return step.select(*keep, F.when(F.col("_large"), F.raise_error(message).cast("variant")).otherwise(F.col("_doc")).alias(out))
 

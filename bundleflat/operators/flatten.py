@@ -18,11 +18,11 @@ FLAT_COLUMNS = ("ResourceType", "ResourceID", "TextDiv")
 NULL_TOKEN = "null"
 
 
-def parsed_bodies(objects: DataFrame, json_keys_only: bool = True) -> DataFrame:
+def parsed_bodies(objects: DataFrame, json_keys_only: bool = True, exact_ids: bool = False) -> DataFrame:
     """Object versions with their body parsed: adds ``doc`` (VARIANT, null when unreadable)
-    and drops ``content``."""
+    and drops ``content``.  ``exact_ids`` reads numeric ids as text, as they are written."""
     src = objects.where(is_json_key("object_key")) if json_keys_only else objects
-    return jb.with_parsed_body(src)
+    return jb.with_parsed_body(src, exact_ids=exact_ids)
 
 
 def explode_bundles(parsed: DataFrame) -> DataFrame:

@@ -53,11 +53,13 @@ def resolve_references(rows: DataFrame, targets: DataFrame, resource_type: str,
     return found.withColumn(out, F.coalesce(direct, "_by_url")).drop("_by_url")
 
 
-def entry_resources(objects: DataFrame) -> DataFrame:
+def entry_resources(objects: DataFrame, exact_ids: bool = False) -> DataFrame:
     """Every ``entry.resource`` object in every readable version (not only current ones),
     map-side, those without a type or an id included: ``object_id, object_key, uploaded_at,
-    bundle_index, entry_index, full_url, resource, resource_type, resource_id``."""
-    entries = explode_entries(explode_bundles(parsed_bodies(objects)))
+    bundle_index, entry_index, full_url, resource, resource_type, resource_id``.
+
+    ``exact_ids`` gives numeric ids with all their digits; ``resource`` then holds them as text."""
+    entries = explode_entries(explode_bundles(parsed_bodies(objects, exact_ids=exact_ids)))
     found = entries.select(
         "object_id",
         "object_key",
@@ -74,9 +76,9 @@ def entry_resources(objects: DataFrame) -> DataFrame:
     )
 
 
-def entry_occurrences(objects: DataFrame) -> DataFrame:
+def entry_occurrences(objects: DataFrame, exact_ids: bool = False) -> DataFrame:
     """The rows of :func:`entry_resources` that have a type and an id."""
-    return entry_resources(objects).where(F.col("resource_type").isNotNull() & F.col("resource_id").isNotNull())
+    return entry_resources(objects, exact_ids).where(F.col("resource_type").isNotNull() & F.col("resource_id").isNotNull())
 
 
 def _first_code(r: Column, path: str) -> Column:
@@ -182,7 +184,7 @@ def current_occurrences(objects: DataFrame) -> DataFrame:
     The bodies are parsed once, into a written table without narratives; references are resolved
     from that table.
     """
-    typed = cut_lineage(from_current(objects, lambda versions: _typed_fields(entry_occurrences(versions))), "occurrences")
+    typed = cut_lineage(from_current(objects, lambda versions: _typed_fields(entry_occurrences(versions, exact_ids=True))), "occurrences")
     resolved = resolve_references(typed, typed, "Patient", "patient_ref", "patient_id")
     return resolve_references(resolved, typed, "Encounter", "encounter_ref", "encounter_id")
 
@@ -292,7 +294,7 @@ def patient_references(objects: DataFrame) -> DataFrame:
     r = F.col("resource")
     ref = F.coalesce(jb.v_strict_string(r, "$.subject.reference"), jb.v_strict_string(r, "$.patient.reference"))
     fields = ["object_id", "object_key", "bundle_index", "entry_index", "full_url", "resource_type", "resource_id"]
-    found = from_current(objects, lambda versions: entry_occurrences(versions).select(*fields, ref.alias("reference")))
+    found = from_current(objects, lambda versions: entry_occurrences(versions, exact_ids=True).select(*fields, ref.alias("reference")))
     occ = cut_lineage(found, "references")
     patients = occ.where(F.col("resource_type") == "Patient")
     pointing = occ.where((F.col("resource_type") != "Patient") & F.col("reference").isNotNull())

@@ -92,7 +92,7 @@ def process_batch(spark: SparkSession, folder: str, target: JdbcTarget) -> DataF
     return process.process_requests(
         tables.objects(spark, folder),
         tables.process_requests(spark, folder),
-        publish=lambda rows, n: jdbc.replace_table(rows, target, expected_rows=n),
+        publish=jdbc.TableReplacement(spark, target),
     )
 
 
@@ -291,7 +291,7 @@ def write_flat_partitioned(spark: SparkSession, folder: str, out_path: str | Non
 def _patient_occurrences(spark: SparkSession, folder: str) -> DataFrame:
     objects = tables.objects(spark, folder)
     return store.from_current(
-        objects, lambda versions: resources.entry_occurrences(versions).where(F.col("resource_type") == "Patient")
+        objects, lambda versions: resources.entry_occurrences(versions, exact_ids=True).where(F.col("resource_type") == "Patient")
     )
 
 

@@ -114,7 +114,7 @@ UPSERT_ORDER = ["uploaded_at", "object_id", "bundle_index", "entry_index"]
 def upsert_candidates(objects: DataFrame) -> DataFrame:
     """Every occurrence of every readable version of ``.json`` keys, as a merge candidate:
     ``resource_type, resource_id`` and the ordered value ``v``."""
-    occ = resources.entry_occurrences(objects)
+    occ = resources.entry_occurrences(objects, exact_ids=True)
     return occ.select(
         "resource_type",
         "resource_id",

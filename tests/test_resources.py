@@ -6,8 +6,9 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from bundleflat.operators import resources
+from bundleflat.operators import flatten, resources
 from bundleflat.plans import jobs
+from bundleflat.streaming.jobs import upsert_candidates
 from tests import model
 from tests.test_flatten import make_objects
 
@@ -144,3 +145,16 @@ def test_distinct_patient_estimates(spark, data_root):
     errors = sorted(abs(got[s] - len(ids)) / len(ids) for s, ids in exact.items())
     assert errors[-1] <= 0.15
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+
+
+def test_numeric_ids_keep_their_digits_everywhere(spark):
+    ids = ["1.50", "1e2", "12345678901234567890123456789012345678901234567890", "-0", "7"]
+    entries = ",".join('{"resource": {"resourceType": "Patient", "id": %s}}' % i for i in ids)
+    subject = '{"resource": {"resourceType": "Observation", "id": "o", "subject": {"reference": "Patient/1.50"}}}'
+    objects = make_objects(spark, [("in/a.json", ('{"entry": [%s, %s]}' % (entries, subject)).encode(), 0)])
+    flat = {r.ResourceID for r in flatten.flatten_objects(objects).collect()}
+    latest = resources.latest_resources(resources.current_occurrences(objects))
+    typed = {r.patient_id for r in resources.patients_table(latest).collect()}
+    keyed = {r.resource_id for r in upsert_candidates(objects).collect()}
+    assert flat == keyed == {*ids, "o"} and typed == set(ids)
+    assert [r.dangling for r in resources.patient_references(objects).collect()] == [False]
