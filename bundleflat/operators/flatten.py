@@ -1,8 +1,7 @@
 """Flattening bundles into rows: one row per element of each bundle's ``entry`` array.
 
 The per-version steps (decode, parse, explode) are narrow and run map-side in one fused
-stage.  Superseded versions are left out before they are parsed, or, where they are too many to
-broadcast, by a join with the flat rows.
+stage.  Superseded versions are left out before they are parsed, however many they are.
 """
 
 from __future__ import annotations

@@ -14,11 +14,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bundleflat.session import cut_lineage, fits_broadcast
+from bundleflat.session import cut_lineage
 
 OBJECT_COLUMNS = [
     "object_id",
@@ -111,19 +112,58 @@ def keep_current(per_version: DataFrame, objects: DataFrame) -> DataFrame:
     return per_version.join(current_version_ids(objects), "object_id", "left_semi")
 
 
-def from_current(objects: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``work(objects)`` for current versions only, where ``work`` keeps ``object_id``.
+# Most rows of 64 ids each that a broadcast of superseded versions may hold, about 100 MB.
+BROADCAST_WORDS = 2_000_000
 
-    Superseded versions are usually few: while their ids fit a broadcast they are left out where
-    the bodies are read, so they are never parsed and nothing is shuffled.  Beyond that the
-    result of ``work`` meets the current ids in a join (:func:`keep_current`).
-    """
+
+def superseded_words(objects: DataFrame) -> DataFrame:
+    """``word, mask``: the ids of all superseded versions as a bitmap.  Bit ``b`` of ``mask`` stands for
+    the id ``64 * word + b``, so ids that lie close together take little room."""
     ids = objects.select("object_id").where(F.col("object_id").isNotNull())
-    superseded = cut_lineage(ids.join(current_version_ids(objects), "object_id", "left_anti"), "superseded")
-    if not fits_broadcast(superseded):
-        return keep_current(work(objects), objects)
+    superseded = ids.join(current_version_ids(objects), "object_id", "left_anti")
+    word, bit = _word_and_bit()
+    one = F.lit(1).cast("bigint")
+    return superseded.groupBy(word.alias("word")).agg(F.bit_or(F.call_function("shiftleft", one, bit)).alias("mask"))
+
+
+def _word_and_bit() -> tuple[Column, Column]:
+    return F.shiftright("object_id", 6), F.col("object_id").bitwiseAND(63).cast("int")
+
+
+def _without(objects: DataFrame, words: DataFrame) -> DataFrame:
+    """``objects`` less those whose bit is set in ``words``, dropped where they are read."""
+    word, bit = _word_and_bit()
+    return objects.join(F.broadcast(words), (word == F.col("word")) & (F.getbit("mask", bit) == 1), "left_anti")
+
+
+def from_current(
+    objects: DataFrame, work: Callable[[DataFrame], DataFrame], max_words: int = BROADCAST_WORDS
+) -> DataFrame:
+    """``work(objects)`` for current versions only, where ``work`` treats each version by itself.
+
+    A broadcast bitmap leaves superseded versions out where the bodies are read, so they are never
+    parsed and no body or text is shuffled.  A bitmap of more than ``max_words`` rows is used in
+    several passes, each over one range of ids; the result of a pass is written before the next
+    one starts, so that executors hold one part at a time.
+    """
+    words = cut_lineage(superseded_words(objects), "superseded")
     known = objects.where(F.col("object_id").isNotNull())
-    return work(known.join(F.broadcast(superseded), "object_id", "left_anti"))
+    n_words = words.count()
+    if n_words <= max_words:
+        return work(_without(known, words))
+    # Cuts are off by at most a tenth of a part, so parts planned at 4/5 of the bound stay below it.
+    parts = -(-n_words * 5 // (max_words * 4))
+    shares = [i / parts for i in range(1, parts)]
+    cuts = words.agg(F.percentile_approx("word", shares, 10 * parts)).first()[0]
+    done = []
+    for low, high in zip([None, *cuts], [*cuts, None]):
+        ids, part = known, words
+        if low is not None:
+            ids, part = ids.where(F.col("object_id") >= low * 64), part.where(F.col("word") >= low)
+        if high is not None:
+            ids, part = ids.where(F.col("object_id") < high * 64), part.where(F.col("word") < high)
+        done.append(cut_lineage(work(_without(ids, part)), "current"))
+    return reduce(DataFrame.unionAll, done)
 
 
 def current_objects(objects: DataFrame) -> DataFrame:
