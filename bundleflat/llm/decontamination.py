@@ -19,6 +19,8 @@ WINDOW = 10
 # Largest broadcast of benchmark windows, in bytes.  A larger benchmark is joined in several
 # passes, each with a part of the windows that stays below this size.
 BROADCAST_BYTES = 64 << 20
+# Words of a text whose windows are taken together.
+BLOCK_WORDS = 500
 
 # Words are runs of digits, letters a-z and characters outside ASCII.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -50,6 +52,29 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     )
 
 
+def document_windows(tokens: DataFrame, n: int) -> DataFrame:
+    """``doc_id, text_hash, start, gram, gram_hash``: every run of ``n`` words of ``w``.
+
+    A text is cut into blocks that overlap by ``n - 1`` words first, and its windows are taken from
+    these, so that time and memory grow with its length and not with the square of it.
+    """
+    blocks = tokens.where(F.size("w") >= n).select(
+        "doc_id",
+        "text_hash",
+        F.explode(
+            F.transform(
+                F.sequence(F.lit(0), F.size("w") - n, F.lit(BLOCK_WORDS)),
+                lambda i: F.struct(i.alias("first"), F.slice("w", i + 1, BLOCK_WORDS + n - 1).alias("w")),
+            )
+        ).alias("block"),
+    )
+    block = F.col("block.w")
+    windows = F.transform(F.sequence(F.lit(1), F.size(block) - n + 1), lambda i: F.slice(block, i, n))
+    return blocks.select(
+        "doc_id", "text_hash", F.col("block.first").alias("first"), F.posexplode(windows).alias("at", "gram")
+    ).select("doc_id", "text_hash", (F.col("first") + F.col("at")).alias("start"), "gram", F.xxhash64("gram").alias("gram_hash"))
+
+
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """``doc_id, text_hash, spans, items`` for each document that holds a benchmark window.
 
@@ -63,18 +88,19 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
     tokens = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words(F.col("text")).alias("w"))
 
     def found(n: int, part: int) -> DataFrame:
-        hashes = F.transform(F.sequence(F.lit(1), F.size("w") - n + 1), lambda i: F.xxhash64(F.slice("w", i, n)))
-        probes = tokens.where(F.size("w") >= n).select(
-            "doc_id", "text_hash", "w", F.posexplode(hashes).alias("start", "gram_hash")
-        )
-        wanted = grams.where((F.col("n") == n) & (F.pmod("gram_hash", F.lit(passes)) == part))
+        wanted = grams.where((F.col("n") == n) & (F.pmod("gram_hash", F.lit(passes)) == part)).withColumnRenamed("gram", "wanted")
         return (
-            probes.join(F.broadcast(wanted), "gram_hash")
-            .where(F.slice("w", F.col("start") + 1, n) == F.col("gram"))
+            document_windows(tokens, n)
+            .join(F.broadcast(wanted), "gram_hash")
+            .where(F.col("gram") == F.col("wanted"))
             .select("doc_id", "text_hash", F.struct("start", F.lit(n).alias("n")).alias("span"), "items")
         )
 
-    parts = [found(r.n, part) for r in lengths for part in range(passes)]
+    parts = []
+    for part in range(passes if lengths else 0):
+        hits = reduce(DataFrame.unionAll, [found(r.n, part) for r in lengths])
+        # Written before the next pass starts, so that executors hold one part of the benchmark at a time.
+        parts.append(hits if passes == 1 else cut_lineage(hits, "benchmark-pass"))
     if not parts:  # a benchmark without words
         parts = [
             tokens.where(F.lit(False)).select(
