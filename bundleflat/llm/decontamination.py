@@ -19,8 +19,6 @@ WINDOW = 10
 # Largest broadcast of benchmark windows, in bytes.  A larger benchmark is joined in several
 # passes, each with a part of the windows that stays below this size.
 BROADCAST_BYTES = 64 << 20
-# Words of a text whose windows are taken together.
-BLOCK_WORDS = 500
 
 # Words are runs of digits, letters a-z and characters outside ASCII.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -53,26 +51,16 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
 
 
 def document_windows(tokens: DataFrame, n: int) -> DataFrame:
-    """``doc_id, text_hash, start, gram, gram_hash``: every run of ``n`` words of ``w``.
+    """``doc_id, text_hash, w, start, gram_hash``: every run of ``n`` words of ``w``.
 
-    A text is cut into blocks that overlap by ``n - 1`` words first, and its windows are taken from
-    these, so that time and memory grow with its length and not with the square of it.
+    Positions are exploded and hashed by built-in expressions without lambdas, which Spark compiles
+    into one loop with the join that follows.  The words are then not copied for each position, and
+    time grows with a text's length and not with the square of it.
     """
-    blocks = tokens.where(F.size("w") >= n).select(
-        "doc_id",
-        "text_hash",
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(0), F.size("w") - n, F.lit(BLOCK_WORDS)),
-                lambda i: F.struct(i.alias("first"), F.slice("w", i + 1, BLOCK_WORDS + n - 1).alias("w")),
-            )
-        ).alias("block"),
-    )
-    block = F.col("block.w")
-    windows = F.transform(F.sequence(F.lit(1), F.size(block) - n + 1), lambda i: F.slice(block, i, n))
-    return blocks.select(
-        "doc_id", "text_hash", F.col("block.first").alias("first"), F.posexplode(windows).alias("at", "gram")
-    ).select("doc_id", "text_hash", (F.col("first") + F.col("at")).alias("start"), "gram", F.xxhash64("gram").alias("gram_hash"))
+    # The outer form keeps Spark from splitting each text once more to test for emptiness.
+    starts = F.when(F.size("w") >= n, F.sequence(F.lit(0), F.size("w") - n))
+    placed = tokens.select("doc_id", "text_hash", "w", F.explode_outer(starts).alias("start")).where("start is not null")
+    return placed.withColumn("gram_hash", F.xxhash64(*[F.get("w", F.col("start") + k) for k in range(n)]))
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -88,11 +76,11 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
     tokens = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words(F.col("text")).alias("w"))
 
     def found(n: int, part: int) -> DataFrame:
-        wanted = grams.where((F.col("n") == n) & (F.pmod("gram_hash", F.lit(passes)) == part)).withColumnRenamed("gram", "wanted")
+        wanted = grams.where((F.col("n") == n) & (F.pmod("gram_hash", F.lit(passes)) == part))
         return (
             document_windows(tokens, n)
             .join(F.broadcast(wanted), "gram_hash")
-            .where(F.col("gram") == F.col("wanted"))
+            .where(F.slice("w", F.col("start") + 1, n) == F.col("gram"))
             .select("doc_id", "text_hash", F.struct("start", F.lit(n).alias("n")).alias("span"), "items")
         )
 

@@ -39,9 +39,8 @@ def report_by_hand(text, items):
     return len(words), len(hit), len(found), digest, bool(hit)
 
 
-@pytest.mark.parametrize("block_words, broadcast_bytes", [(500, 64 << 20), (3, 400)])
-def test_contamination_equals_a_search_by_hand(spark, monkeypatch, block_words, broadcast_bytes):
-    monkeypatch.setattr(decontamination, "BLOCK_WORDS", block_words)
+@pytest.mark.parametrize("broadcast_bytes", [64 << 20, 400])
+def test_contamination_equals_a_search_by_hand(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(decontamination, "BROADCAST_BYTES", broadcast_bytes)
     texts = [
         f"before {PASSAGE.upper()}, after", PASSAGE, PASSAGE[4:], "Kurz ÄRGER gut", None, "", "...", PASSAGE,
