@@ -178,13 +178,18 @@ PAYLOAD = [
 ]
 
 
+def all_occurrences(objects: DataFrame) -> DataFrame:
+    """Typed occurrences of every version, superseded ones included; references are not resolved."""
+    return _typed_fields(entry_occurrences(objects, exact_ids=True))
+
+
 def current_occurrences(objects: DataFrame) -> DataFrame:
     """Typed occurrences of current objects; one row per occurrence, nothing deduplicated.
 
     The bodies are parsed once, into a written table without narratives; references are resolved
     from that table.
     """
-    typed = cut_lineage(from_current(objects, lambda versions: _typed_fields(entry_occurrences(versions, exact_ids=True))), "occurrences")
+    typed = cut_lineage(from_current(objects, all_occurrences), "occurrences")
     resolved = resolve_references(typed, typed, "Patient", "patient_ref", "patient_id")
     return resolve_references(resolved, typed, "Encounter", "encounter_ref", "encounter_id")
 

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from bundleflat.operators import (
     admission,
+    care_quality,
     clinical,
     deliveries,
     flatten,
     identity,
     locations,
     operations,
+    patient_history,
     resources,
     structure,
 )
@@ -310,6 +312,21 @@ def person_level_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def inpatient_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Hospital stays per sender and month, and how many led to another stay within 30 days."""
+    return care_quality.inpatient_returns(_latest(spark, folder), link_patient_identities(spark, folder))
+
+
+def implausible_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """Observations whose value lies far from what is usual for their code and unit."""
+    return care_quality.implausible_observations(observations_table(spark, folder))
+
+
+def patient_detail_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The periods in which each patient's details stayed the same, over all deliveries."""
+    return patient_history.patient_detail_history(resources.all_occurrences(tables.objects(spark, folder)))
+
+
 def upsert_resources_table(
     spark: SparkSession, folder: str, table_path: str | None = None, n_batches: int = 4
 ) -> DataFrame:
