@@ -1,90 +1,94 @@
 """The structure of resources: inferred schemas, every leaf path, shape conflicts, typed
 tables from a path map, and conformance to the clinical message standard.
 
-:func:`walk_resources` expands each resource's JSON tree level by level in one chain of
-``explode`` steps: a container yields a record for itself and one row per child; a scalar
-passes through unchanged.  The number of levels is measured from the data first
-(:func:`max_nesting`), and a node left unfinished raises instead of being cut short.
+:func:`walk_resources` gives every node of each resource's JSON tree in one pass over its text,
+however deep it is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import json
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bundleflat.functions import json_body as jb
 from bundleflat.functions.instants import parse_instant
+from bundleflat.session import cut_lineage
 
-MAX_DEPTH = 16
 OCCURRENCE_KEYS = ["object_key", "bundle_index", "entry_index", "resource_type", "resource_id"]
 
 
-def json_kind(v: Column) -> Column:
-    """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``."""
-    s = F.schema_of_variant(v)
-    return (
-        F.when(s.startswith("OBJECT"), F.lit("object"))
-        .when(s.startswith("ARRAY"), F.lit("array"))
-        .when(s == "STRING", F.lit("string"))
-        .when(s == "BOOLEAN", F.lit("boolean"))
-        .when(s == "VOID", F.lit("null"))
-        .otherwise(F.lit("number"))
-    )
+class _Number(str):
+    """A JSON number as it is written."""
+
+
+_DECODER = json.JSONDecoder(parse_int=_Number, parse_float=_Number)
+_KINDS = {dict: "object", list: "array", str: "string", _Number: "number", bool: "boolean", type(None): "null"}
+NODES_AT_ONCE = 50_000
+
+
+def _nodes(resource: str, max_depth: float) -> Iterator[tuple[str, str, str, object, bool]]:
+    """``path, generic_path, kind, value, done`` of every node of a resource, given as JSON text."""
+    waiting = [("$", "$", _DECODER.decode(resource), 0)]
+    while waiting:
+        path, generic, value, depth = waiting.pop()
+        kind, done = _KINDS[type(value)], depth < max_depth
+        yield path, generic, kind, value, done
+        if not done:
+            continue
+        if kind == "object":
+            waiting += [(f"{path}.{k}", f"{generic}.{k}", v, depth + 1) for k, v in value.items()]
+        elif kind == "array":
+            generic += "[*]"
+            waiting += [(f"{path}[{i}]", generic, v, depth + 1) for i, v in enumerate(value)]
+
 
+def _scalar_text(kind: str, value: object) -> str | None:
+    if kind == "boolean":
+        return "true" if value else "false"
+    return value if kind in ("string", "number") else None
 
-def _node(path: Column, generic: Column, value: Column, done: Column) -> Column:
-    return F.named_struct(F.lit("path"), path, F.lit("generic"), generic, F.lit("v"), value, F.lit("done"), done)
 
+def _with_json(occurrences: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return occurrences.where(F.col("resource").isNotNull()).select(*keys, F.to_json("resource").alias("resource"))
 
-def walk_resources(occurrences: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
+
+def walk_resources(occurrences: DataFrame, max_depth: int | None = None) -> DataFrame:
     """Every node of every resource: ``OCCURRENCE_KEYS``, ``path`` (with array positions,
     such as ``$.name[0].given[1]``), ``generic_path`` (``[*]`` for positions), ``kind`` and
     ``value`` (text of a scalar; null for containers and JSON null).  ``done`` is false for a
     node that ``max_depth`` levels did not finish."""
-    cur = occurrences.select(
-        *OCCURRENCE_KEYS,
-        _node(F.lit("$"), F.lit("$"), F.col("resource"), F.lit(False)).alias("n"),
-    )
-    for _ in range(max_depth):
-        n = F.col("n")
-        v = n["v"]
-        obj = F.try_variant_get(v, "$", "map<string,variant>")
-        arr = F.try_variant_get(v, "$", "array<variant>")
-        obj_children = F.transform(
-            F.map_entries(obj),
-            lambda e: _node(
-                F.concat(n["path"], F.lit("."), e["key"]), F.concat(n["generic"], F.lit("."), e["key"]), e["value"], F.lit(False)
-            ),
-        )
-        arr_children = F.transform(
-            arr,
-            lambda e, i: _node(
-                F.concat(n["path"], F.lit("["), i.cast("string"), F.lit("]")), F.concat(n["generic"], F.lit("[*]")), e, F.lit(False)
-            ),
-        )
-        itself = F.array(_node(n["path"], n["generic"], v, F.lit(True)))
-        expand = F.concat(itself, F.coalesce(obj_children, arr_children))
-        step = F.when(n["done"], F.array(n)).otherwise(
-            F.when(obj.isNotNull() | arr.isNotNull(), expand).otherwise(F.array(_node(n["path"], n["generic"], v, F.lit(True))))
-        )
-        cur = cur.select(*OCCURRENCE_KEYS, F.explode(step).alias("n"))
-    return cur.select(
-        *OCCURRENCE_KEYS,
-        F.col("n.path").alias("path"),
-        F.col("n.generic").alias("generic_path"),
-        json_kind(F.col("n.v")).alias("kind"),
-        F.col("n.v").alias("v"),
-        F.col("n.done").alias("done"),
-    ).select(
-        *OCCURRENCE_KEYS,
-        "path",
-        "generic_path",
-        "kind",
-        F.when(~F.col("kind").isin("object", "array"), F.try_variant_get("v", "$", "string")).alias("value"),
-        "done",
-    )
+    deepest = float("inf") if max_depth is None else max_depth
+    names = ["path", "generic_path", "kind", "value", "done"]
+
+    def batch(rows: pa.RecordBatch, places: list[int], found: list[tuple]) -> pa.RecordBatch:
+        own = rows.take(pa.array(places, pa.int32()))
+        types = [pa.string()] * 4 + [pa.bool_()]
+        columns = [pa.array(column, t) for column, t in zip(zip(*found), types)]
+        return pa.RecordBatch.from_arrays([*own.columns, *columns], [*OCCURRENCE_KEYS, *names])
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            keys = rows.select(OCCURRENCE_KEYS)
+            places, found = [], []
+            for place, resource in enumerate(rows.column("resource")):
+                for path, generic, kind, value, done in _nodes(resource.as_py(), deepest):
+                    places.append(place)
+                    found.append((path, generic, kind, _scalar_text(kind, value), done))
+                    if len(found) == NODES_AT_ONCE:
+                        yield batch(keys, places, found)
+                        places, found = [], []
+            if found:
+                yield batch(keys, places, found)
+
+    texts = _with_json(occurrences, OCCURRENCE_KEYS)
+    nodes = "path string, generic_path string, kind string, value string, done boolean"
+    keys = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in texts.drop("resource").schema)
+    return texts.mapInArrow(walk, f"{keys}, {nodes}")
 
 
 def max_nesting(occurrences: DataFrame) -> int:
@@ -106,43 +110,59 @@ def max_nesting(occurrences: DataFrame) -> int:
     return int(found or 0)
 
 
-def _checked_walk(occurrences: DataFrame, max_depth: int | None) -> DataFrame:
-    """Walk with exactly as many levels as the deepest resource needs (a level per container
-    depth, plus one to finish the deepest scalars), failing loudly if any node is left."""
-    depth = max_nesting(occurrences) + 1 if max_depth is None else max_depth
-    # The check sits in a column that every caller reads, so that it is never pruned away.
-    too_deep = F.raise_error(F.lit(f"a resource is nested deeper than {depth} levels")).cast("string")
-    nodes = walk_resources(occurrences, depth)
-    return nodes.withColumn("kind", F.when(F.col("done"), F.col("kind")).otherwise(too_deep)).drop("done")
-
-
 def resource_path_values(occurrences: DataFrame, max_depth: int | None = None) -> DataFrame:
-    """One row per scalar leaf of every resource: where it is, its JSON kind and its text."""
-    nodes = _checked_walk(occurrences, max_depth)
+    """One row per scalar leaf of every resource: where it is, its JSON kind and its text.
+
+    With ``max_depth`` a resource that needs more levels than that raises an error."""
+    nodes = walk_resources(occurrences, max_depth)
+    if max_depth is not None:
+        # The check sits in a column that every caller reads, so that it is never pruned away.
+        nodes = nodes.withColumn("kind", F.when(F.col("done"), F.col("kind")).otherwise(_too_deep(max_depth)))
     return nodes.where(~F.col("kind").isin("object", "array")).select(*OCCURRENCE_KEYS, "path", "kind", "value")
 
 
+def _too_deep(max_depth: int) -> Column:
+    return F.raise_error(F.lit(f"a resource is nested deeper than {max_depth} levels")).cast("string")
+
+
+def count_shapes(occurrences: DataFrame, max_depth: int | None = None) -> DataFrame:
+    """``object_key, resource_type, path, shape, n``: how many values of each JSON kind the resources of a
+    file hold at each path (array positions generalised to ``[*]``).  Tasks add up what they read
+    together, so a file may have several rows for one path and kind.  ``shape`` is null for nodes that
+    ``max_depth`` levels did not finish."""
+    deepest = float("inf") if max_depth is None else max_depth
+    names = ["object_key", "resource_type", "path", "shape", "n"]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            counts: dict[tuple, Counter] = {}
+            for key, resource_type, resource in zip(*(column.to_pylist() for column in rows.columns)):
+                own = counts.setdefault((key, resource_type), Counter())
+                own.update((generic, kind if done else None) for _, generic, kind, _, done in _nodes(resource, deepest))
+            found = [(*file, *shape, n) for file, own in counts.items() for shape, n in own.items()]
+            if found:
+                types = [pa.string()] * 4 + [pa.int64()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), types)], names)
+
+    texts = _with_json(occurrences, ["object_key", "resource_type"])
+    return texts.mapInArrow(count, "object_key string, resource_type string, path string, shape string, n bigint")
+
+
 def field_shape_conflicts(occurrences: DataFrame, max_depth: int | None = None) -> DataFrame:
     """Field paths (array positions generalised to ``[*]``) of a resource type that hold
     values of more than one JSON kind, JSON null aside; one row per (type, path, kind)
     with the files and values of that kind."""
-    nodes = _checked_walk(occurrences, max_depth).where(F.col("kind") != "null")
-    per_kind = nodes.groupBy("resource_type", "generic_path", "kind").agg(
-        F.count_distinct("object_key").alias("n_files"),
-        F.count(F.lit(1)).alias("n_values"),
-        F.min("object_key").alias("example_key"),
-    )
-    kinds = per_kind.groupBy("resource_type", "generic_path").agg(F.count(F.lit(1)).alias("n_kinds"))
-    return (
-        per_kind.join(kinds.where(F.col("n_kinds") > 1), ["resource_type", "generic_path"], "left_semi")
-        .select(
-            "resource_type",
-            F.col("generic_path").alias("path"),
-            F.col("kind").alias("shape"),
-            F.col("n_files").cast("bigint"),
-            F.col("n_values").cast("bigint"),
-            "example_key",
-        )
+    counts = count_shapes(occurrences, max_depth)
+    if max_depth is not None:
+        counts = counts.withColumn("shape", F.coalesce("shape", _too_deep(max_depth)))
+    counts = cut_lineage(counts.where(F.col("shape") != "null"), "shapes")
+    field = ["resource_type", "path"]
+    kinds = counts.select(*field, "shape").distinct().groupBy(*field).agg(F.count(F.lit(1)).alias("n_kinds"))
+    # Few fields have conflicts, so only their rows are counted by file.
+    mixed = counts.join(kinds.where(F.col("n_kinds") > 1), field, "left_semi")
+    per_file = mixed.groupBy(*field, "shape", "object_key").agg(F.sum("n").alias("n"))
+    return per_file.groupBy(*field, "shape").agg(
+        F.count(F.lit(1)).alias("n_files"), F.sum("n").alias("n_values"), F.min("object_key").alias("example_key")
     )
 
 
