@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from bundleflat.operators import flatten, resources, structure
 from tests.test_flatten import make_objects
@@ -25,6 +26,27 @@ def test_deep_resource_leaves_are_all_found(spark):
     assert leaves == {("$.resourceType", "string", "Observation"), ("$.id", "string", "o"), ("$.s", "string", "t"), (f"$.x{inner}.v", "number", "1")}
 
 
+def test_depth_does_not_add_steps(spark):
+    deep = 1
+    for _ in range(300):
+        deep = [deep]
+    occ = occurrences_of(spark, [{"entry": [{"resource": {"resourceType": "Goal", "id": "g", "x": deep}}]}])
+    leaves = structure.resource_path_values(occ)
+    assert leaves._jdf.queryExecution().analyzed().toString().count("Generate") == occ._jdf.queryExecution().analyzed().toString().count("Generate")
+    assert ("$.x" + "[0]" * 300, "number", "1") in {(r.path, r.kind, r.value) for r in leaves.collect()}
+
+
+def test_leaf_text_is_that_of_the_variant(spark):
+    numbers = "1.50 100.0 1e3 1E+25 -0.0 1e-7 0.1 12345678901234567890 123456789012345678901234567890123456789012 0.00000001 1.7976931348623157e308"
+    fields = ", ".join(f'"n{i}": {n}' for i, n in enumerate(numbers.split()))
+    body = '{"entry": [{"resource": {"resourceType": "Goal", "id": "g", "t": true, "z": null, "s": "a\\u0001\\n\\"\u00e9\U0001f600", %s}}]}' % fields
+    occ = resources.entry_occurrences(make_objects(spark, [("in/f.json", body.encode(), 0)]))
+    got = {r.path: r.value for r in structure.resource_path_values(occ).collect()}
+    assert len(got) == 5 + len(numbers.split())
+    row = occ.select(*[F.try_variant_get("resource", path, "string").alias(path[2:]) for path in got]).first()
+    assert got == {f"$.{name}": value for name, value in row.asDict().items()}
+
+
 def test_shape_conflicts_between_files(spark):
     docs = [
         {"entry": [{"resource": {"resourceType": "Patient", "id": "a", "gender": "male", "name": [{"family": "X"}]}}]},
