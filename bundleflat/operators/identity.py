@@ -19,13 +19,10 @@ from bundleflat.functions import json_body as jb
 from bundleflat.session import cut_lineage
 
 
-def patient_links(occurrences: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(nodes, edges)`` from raw occurrences (``resource_type``, ``resource_id``,
-    ``resource``): nodes ``id``; undirected edges ``src, dst`` with ``src != dst``.
+def link_fields() -> list[Column]:
+    """``idents`` and ``refs``: the identifiers and link targets of a Patient in column ``resource``, null for
+    other resource types."""
 
-    The identifiers and link targets of every Patient occurrence are extracted in one pass
-    and materialised, so the bodies are parsed once however often the links are used.
-    """
     def identifier(i: Column) -> Column:
         return F.named_struct(
             F.lit("system"),
@@ -34,17 +31,18 @@ def patient_links(occurrences: DataFrame) -> tuple[DataFrame, DataFrame]:
             F.replace(jb.v_string(i, "$.value"), F.lit(" "), F.lit("")),
         )
 
-    pats = cut_lineage(
-        occurrences.where(F.col("resource_type") == "Patient").select(
-            F.col("resource_id").alias("id"),
-            F.transform(F.try_variant_get("resource", "$.identifier", "array<variant>"), identifier).alias("idents"),
-            F.transform(
-                F.try_variant_get("resource", "$.link", "array<variant>"),
-                lambda link: jb.v_strict_string(link, "$.other.reference"),
-            ).alias("refs"),
-        ),
-        "patients",
+    idents = F.transform(F.try_variant_get("resource", "$.identifier", "array<variant>"), identifier)
+    refs = F.transform(
+        F.try_variant_get("resource", "$.link", "array<variant>"), lambda link: jb.v_strict_string(link, "$.other.reference")
     )
+    is_patient = F.col("resource_type") == "Patient"
+    return [F.when(is_patient, idents).alias("idents"), F.when(is_patient, refs).alias("refs")]
+
+
+def patient_links(patients: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(nodes, edges)`` from Patient occurrences with their :func:`link_fields`: nodes ``id``; undirected
+    edges ``src, dst`` with ``src != dst``."""
+    pats = patients.where(F.col("resource_type") == "Patient").select(F.col("resource_id").alias("id"), "idents", "refs")
     nodes = pats.select("id").distinct()
     members = (
         pats.select("id", F.explode("idents").alias("i"))
@@ -97,7 +95,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def link_patient_identities(occurrences: DataFrame) -> DataFrame:
-    """``patient_id, person_id, cluster_size`` for every Patient id."""
+    """``patient_id, person_id, cluster_size`` for every Patient id.
+
+    ``occurrences`` are a written table with the :func:`link_fields`, or hold each ``resource``.  From the
+    latter these fields are taken in one pass, so the bodies are parsed once however often they are used.
+    """
+    if "refs" not in occurrences.columns:
+        patients = occurrences.where(F.col("resource_type") == "Patient")
+        occurrences = cut_lineage(patients.select("resource_type", "resource_id", *link_fields()), "patients")
     nodes, edges = patient_links(occurrences)
     comp = connected_components(nodes, edges)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))

@@ -17,6 +17,8 @@ partial aggregate keeps the chosen occurrence of every resource.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,9 +94,9 @@ def _patient_ref(r: Column, rt: Column) -> Column:
     )
 
 
-def _typed_fields(occ: DataFrame) -> DataFrame:
-    """The fields every typed table needs, extracted once per occurrence.  A field is only
-    computed for the resource types that use it."""
+def _typed_fields(occ: DataFrame, more: Sequence[Column] = ()) -> DataFrame:
+    """The fields every typed table needs, and ``more``, extracted once per occurrence.  A field is
+    only computed for the resource types that use it."""
     r = F.col("resource")
     rt = F.col("resource_type")
 
@@ -154,6 +156,7 @@ def _typed_fields(occ: DataFrame) -> DataFrame:
         F.when(is_("Observation"), jb.v_number(r, "$.valueQuantity.value")).alias("value"),
         F.when(is_("Observation"), jb.v_string(r, "$.valueQuantity.unit")).alias("unit"),
         F.when(is_("Observation"), jb.v_string(r, "$.valueString")).alias("value_string"),
+        *more,
     )
 
 
@@ -183,17 +186,31 @@ def all_occurrences(objects: DataFrame) -> DataFrame:
     return _typed_fields(entry_occurrences(objects, exact_ids=True))
 
 
-def current_occurrences(objects: DataFrame) -> DataFrame:
-    """Typed occurrences of current objects; one row per occurrence, nothing deduplicated.
+def written_occurrences(objects: DataFrame, types: Sequence[str] | None = None, more: Sequence[Column] = ()) -> DataFrame:
+    """Typed occurrences of current objects in a written table without narratives, for which the bodies are
+    parsed once; references are not resolved.
 
-    The bodies are parsed once, into a written table without narratives; references are resolved
-    from that table.
-    """
-    typed = cut_lineage(from_current(objects, all_occurrences), "occurrences")
+    ``types`` leaves out other resource types before their fields are read; ``more`` are further
+    columns taken from ``resource``."""
+
+    def typed(versions: DataFrame) -> DataFrame:
+        found = entry_occurrences(versions, exact_ids=True)
+        return _typed_fields(found if types is None else found.where(F.col("resource_type").isin(*types)), more)
+
+    return cut_lineage(from_current(objects, typed), "occurrences")
+
+
+def with_resolved_references(typed: DataFrame) -> DataFrame:
+    """``typed`` occurrences with ``patient_id`` and ``encounter_id``; it has to hold the resources pointed at."""
     resolved = resolve_references(typed, typed, "Patient", "patient_ref", "patient_id")
     return resolve_references(resolved, typed, "Encounter", "encounter_ref", "encounter_id")
 
 
+def current_occurrences(objects: DataFrame) -> DataFrame:
+    """Typed occurrences of current objects; one row per occurrence, nothing deduplicated."""
+    return with_resolved_references(written_occurrences(objects))
+
+
 def latest_resources(occurrences: DataFrame) -> DataFrame:
     """The chosen occurrence of every ``(resource_type, resource_id)`` with its typed fields
     and ``n_occurrences``; a partial aggregate, safe for resources delivered very often."""

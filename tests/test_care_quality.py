@@ -89,3 +89,12 @@ def test_details_that_return_start_a_new_period(spark):
     got = patient_detail_history(df).collect()
     assert len(got) == len(expected)
     assert {(r.patient_id, r.seq, r.family, r.valid_from, r.valid_to, r.n_deliveries) for r in got} == expected
+
+
+def test_inpatient_returns_reads_the_store_once(spark, small_dir, monkeypatch):
+    from bundleflat.sources import objects
+
+    calls, superseded = [], objects.superseded_words
+    monkeypatch.setattr(objects, "superseded_words", lambda versions: calls.append(1) or superseded(versions))
+    jobs.inpatient_returns(spark, small_dir)
+    assert len(calls) == 1
