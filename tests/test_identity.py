@@ -87,3 +87,12 @@ def test_person_summary_matches_model(spark, small_dir):
         )
     got = {r.person_id: tuple(r)[1:] for r in jobs.person_level_summary(spark, small_dir).collect()}
     assert got == expected
+
+
+def test_person_level_summary_reads_the_store_once(spark, small_dir, monkeypatch):
+    from bundleflat.sources import objects
+
+    calls, superseded = [], objects.superseded_words
+    monkeypatch.setattr(objects, "superseded_words", lambda versions: calls.append(1) or superseded(versions))
+    jobs.person_level_summary(spark, small_dir)
+    assert len(calls) == 1
