@@ -116,3 +116,18 @@ def test_check_files_stream_equals_its_statement(spark, odd_dir, tmp_path):
     got = Counter(tuple(r) for r in log.current().select("key", "object_id", "line_count", "status").collect())
     expected = Counter(con.execute(oracles.statement("stream_check_files")).fetchall())
     assert got == expected
+
+
+def test_a_merge_writes_its_buckets_once(spark, tmp_path):
+    from pathlib import Path
+
+    from bundleflat.session import checkpoint_root
+    from bundleflat.sources.keyed import BucketedTable
+
+    table = BucketedTable(spark, str(tmp_path / "table"), "id", 4)
+    table.replace_buckets(spark.range(100).withColumn("bucket", table.bucket_of()))
+    before = set(Path(checkpoint_root(spark)).iterdir())
+    table.replace_buckets(table.read().where("bucket < 2").selectExpr("id + 1000 AS id", "bucket"))
+    assert set(Path(checkpoint_root(spark)).iterdir()) == before
+    got = [(r.id % 1000, r.id >= 1000, r.bucket) for r in table.read().collect()]
+    assert sorted(i for i, _, _ in got) == list(range(100)) and all(new == (bucket < 2) for _, new, bucket in got)
