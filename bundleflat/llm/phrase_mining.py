@@ -1,11 +1,13 @@
 """Finding collocations: phrases of a few words that occur together more often than their parts suggest.
 
-Frequent phrases are mined by Toivonen's method.  A sample of the documents proposes phrases.  One
-pass over all documents then counts these and their negative border exactly: every phrase whose
-parts, without its first and without its last word, are both proposed.  A frequent phrase that was
-not proposed opens phrases which that pass left out.  A second pass counts them, and whatever they
-open in turn, so that nothing is left.  The sample thus decides how much each pass counts, never
-what is found.
+Frequent phrases are mined by Toivonen's method.  A sample of the documents proposes phrases.  All
+documents are then searched for these and their negative border: every phrase whose parts, without
+its first and without its last word, are both proposed.  A frequent phrase that was not proposed
+opens phrases which were left out.  A last pass counts them, and whatever they open in turn, so that
+nothing is left.  The sample thus decides how much each pass counts, never what is found.
+
+Most of the border is rare.  So its phrases are first added up in buckets, by a few bytes of their
+codes, and only those in buckets that reach the least count are then counted exactly, by their words.
 
 What is proposed goes to the tasks as a table of bits of a fixed size.  Two phrases may share a
 bit; then some phrase is counted in vain.
@@ -13,7 +15,7 @@ bit; then some phrase is counted in vain.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +30,15 @@ LONGEST = 4  # words in a phrase
 MIN_COUNT = 30
 SAMPLE_SHARE = 0.05
 BITS = 1 << 27  # of the table of proposed phrases: 16 MB
+# Phrases are added up in 2^32 buckets, one for each value of four bytes: so many parts, and so many buckets in each.
+BUCKET_PARTS, PART_BUCKETS = 1 << 12, 1 << 20
 WORDS_AT_ONCE = 1 << 20
 UNKNOWN_LANGUAGE = "und"
 
 # A language and a phrase in one text, parted by the last tab: no phrase holds one.
 COUNTS = "key string, n bigint"
+# Buckets of one part, three bytes each, and how many phrases fell into each, four bytes each.
+BUCKETS = "part int, buckets binary, n binary"
 
 # A-Z in lower case; signs and line ends that part a text into pieces all become full stops.
 _FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz.........")
@@ -85,16 +91,23 @@ def _has(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
+def _packed(ends: np.ndarray, content: bytes) -> pa.Array:
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(content)])
+
+
 class PhraseCounter:
     """Counts phrases in texts of one language.
 
     With ``bits`` only those are counted whose parts are both proposed there, except for single
     words, which always are.  With ``done`` as well, the bits of an earlier pass, those phrases are
-    counted that it left out, if each part is proposed or was left out like them.
+    counted that it left out, if each part is proposed or was left out like them.  Of all these, only
+    phrases with a bit in ``likely`` are counted, if that is given.
     """
 
-    def __init__(self, lang: str, bits: np.ndarray | None = None, done: np.ndarray | None = None) -> None:
-        self.lang, self.bits, self.done = lang, bits, done
+    def __init__(
+        self, lang: str, bits: np.ndarray | None = None, done: np.ndarray | None = None, likely: np.ndarray | None = None
+    ) -> None:
+        self.lang, self.bits, self.done, self.likely = lang, bits, done, likely
         self.reset()
 
     def reset(self) -> None:
@@ -112,6 +125,31 @@ class PhraseCounter:
         """``COUNTS`` of all texts added since the last call."""
         if not self.size:
             return
+        ids, fresh, words, word_codes = self._take()
+        if self.done is None:
+            seen = np.bincount(ids[fresh], minlength=len(words))
+            some = np.flatnonzero(seen[1:]) + 1
+            yield self._batch(words.take(pa.array(some)), seen[some])
+        for length, places, _ in self._chosen(ids, fresh, word_codes):
+            yield self._phrases(length, ids, places, words)
+
+    def buckets(self) -> Iterator[pa.RecordBatch]:
+        """``BUCKETS`` of the phrases of two words and more in all texts added since the last call."""
+        if not self.size:
+            return
+        ids, fresh, _, word_codes = self._take()
+        found = [codes for _, _, codes in self._chosen(ids, fresh, word_codes)]
+        if not found:
+            return
+        bucket, n = np.unique(np.concatenate(found).astype(np.uint32), return_counts=True)
+        parts, first = np.unique(bucket // PART_BUCKETS, return_index=True)
+        ends = np.append(first, len(bucket)).astype(np.int32)
+        low = (bucket % PART_BUCKETS).astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3]
+        packed = [_packed(ends * 3, low.tobytes()), _packed(ends * 4, n.astype("<u4").tobytes())]
+        yield pa.RecordBatch.from_arrays([pa.array(parts.astype(np.int32)), *packed], ["part", "buckets", "n"])
+
+    def _take(self) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray]:
+        """The words of all texts in a row, as numbers; where a phrase may end; the words and their codes."""
         stop = np.zeros(1, np.int64)
         ids = np.concatenate([part for numbers, _ in self.texts for part in (numbers, stop)] + [np.zeros(LONGEST, np.int64)])
         # Where a phrase may end: not within words that an earlier part has counted.
@@ -123,11 +161,10 @@ class PhraseCounter:
         words = pa.array(list(self.numbers), pa.binary())
         word_codes = _word_codes(self.lang.encode(), self.numbers)
         self.reset()
+        return ids, fresh, words, word_codes
 
-        if self.done is None:
-            seen = np.bincount(ids[fresh], minlength=len(words))
-            some = np.flatnonzero(seen[1:]) + 1
-            yield self._batch(words.take(pa.array(some)), seen[some])
+    def _chosen(self, ids: np.ndarray, fresh: np.ndarray, word_codes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each length the places of the phrases to count, and their codes."""
         in_place = word_codes[ids]
         # All arrays have an entry for each place, about the phrase of the current length that begins there.
         codes, inside, left_out = in_place, ids != 0, np.zeros(len(ids), bool)
@@ -144,8 +181,10 @@ class PhraseCounter:
                 chosen = left_out = chosen & ~(counted[:n] & counted[1 : n + 1])
             codes = _joined(codes[:n], in_place[length - 1 :])
             places = np.flatnonzero(chosen & fresh[length - 1 :])
+            if self.likely is not None:
+                places = places[_has(self.likely, codes[places])]
             if len(places):
-                yield self._phrases(length, ids, places, words)
+                yield length, places, codes[places]
 
     def _phrases(self, length: int, ids: np.ndarray, places: np.ndarray, words: pa.Array) -> pa.RecordBatch:
         """Counts of the phrases at ``places``, told apart by their words, not by their codes."""
@@ -164,12 +203,12 @@ class PhraseCounter:
         return pa.RecordBatch.from_arrays([keys, pa.array(n.astype(np.int64))], ["key", "n"])
 
 
-def count_phrases(docs: DataFrame, bits: np.ndarray | None = None, done: np.ndarray | None = None) -> DataFrame:
-    """``COUNTS`` of the phrases in ``docs`` (``lang, text``), for the bits see :class:`PhraseCounter`.
+def _count(docs: DataFrame, schema: str, counts: Callable[[PhraseCounter], Iterator[pa.RecordBatch]], *bits: np.ndarray | None) -> DataFrame:
+    """What ``counts`` gives for the texts in ``docs`` (``lang, text``), for the bits see :class:`PhraseCounter`.
 
     Tasks count some million words at a time, so that what they send on is already added up.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((bits, done))  # a fixed size
+    shared = docs.sparkSession.sparkContext.broadcast(bits)  # a fixed size
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters: dict[str, PhraseCounter] = {}
@@ -182,17 +221,50 @@ def count_phrases(docs: DataFrame, bits: np.ndarray | None = None, done: np.ndar
                 size += own.size
                 if size >= WORDS_AT_ONCE:
                     for counter in counters.values():
-                        yield from counter.counts()
+                        yield from counts(counter)
                     counters, size = {}, 0
         for counter in counters.values():
-            yield from counter.counts()
+            yield from counts(counter)
 
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang"), "text")
+    return texts.mapInArrow(count, schema)
+
+
+def count_phrases(
+    docs: DataFrame, bits: np.ndarray | None = None, done: np.ndarray | None = None, likely: np.ndarray | None = None
+) -> DataFrame:
+    """``COUNTS`` of the phrases in ``docs`` (``lang, text``) and their ``words``, for the bits see :class:`PhraseCounter`."""
     # Tasks have little left to add up before the shuffle, so the rows are sent on as they come.
-    found = texts.mapInArrow(count, COUNTS).repartition("key").groupBy("key").agg(F.sum("n").alias("n"))
+    found = _count(docs, COUNTS, PhraseCounter.counts, bits, done, likely).repartition("key").groupBy("key").agg(F.sum("n").alias("n"))
     return found.withColumn("words", F.size(F.split(F.substring_index("key", "\t", -1), " ", -1)))
 
 
+def likely_phrases(docs: DataFrame, min_count: int, bits: np.ndarray | None = None) -> np.ndarray:
+    """A table of bits with that of every phrase of two words and more which occurs ``min_count`` times.
+
+    Phrases are added up in buckets, so a few others are in it too, but none is missing."""
+
+    def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, total = None, np.zeros(PART_BUCKETS, np.int64)
+
+        def places() -> pa.RecordBatch:
+            found = np.flatnonzero(total >= min_count) + (part or 0) * PART_BUCKETS
+            return pa.RecordBatch.from_arrays([pa.array(found % BITS)], ["place"])
+
+        for batch in batches:
+            for own, buckets, n in zip(*(column.to_pylist() for column in batch.columns)):
+                if own != part:
+                    yield places()
+                    part = own
+                    total[:] = 0
+                low = np.frombuffer(buckets, np.uint8).reshape(-1, 3).astype(np.int64) @ np.array([1, 1 << 8, 1 << 16])
+                total[low] += np.frombuffer(n, "<u4")  # a row has each bucket once
+        yield places()
+
+    found = _count(docs, BUCKETS, PhraseCounter.buckets, bits).repartition("part").sortWithinPartitions("part")
+    return _bit_table(found.mapInArrow(full, "place bigint"), BITS)
+
+
 def phrase_bits(phrases: DataFrame, size: int = BITS) -> np.ndarray:
     """A table of ``size`` bits with that of every phrase set.  Its size does not depend on the phrases."""
 
@@ -201,9 +273,13 @@ def phrase_bits(phrases: DataFrame, size: int = BITS) -> np.ndarray:
             place = phrase_codes(batch.column(0).cast(pa.binary()).to_pylist()) % np.uint64(size)
             yield pa.RecordBatch.from_arrays([pa.array(place.astype(np.int64))], ["place"])
 
+    return _bit_table(phrases.select("key").mapInArrow(places, "place bigint"), size)
+
+
+def _bit_table(places: DataFrame, size: int) -> np.ndarray:
+    """A table of ``size`` bits in which those at ``places`` (``place``) are set."""
     bit = F.expr("shiftleft(1L, int(place % 64))")
-    found = phrases.select("key").mapInArrow(places, "place bigint")
-    parts = found.groupBy(F.shiftright("place", 6).alias("part")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    parts = places.groupBy(F.shiftright("place", 6).alias("part")).agg(F.bit_or(bit).alias("bits")).toArrow()
     table = np.zeros(size // 64, np.int64)
     table[parts["part"].to_numpy()] = parts["bits"].to_numpy()
     return table.view(np.uint8)
@@ -221,7 +297,8 @@ def frequent_phrases(
     sampled = count_phrases(docs.sample(sample_share, seed=11))
     bits = phrase_bits(sampled.where((F.col("n") >= usual) & (F.col("words") < LONGEST)))
 
-    counted = cut_lineage(count_phrases(docs, bits).where((F.col("n") >= min_count) | (F.col("words") == 1)), "phrases")
+    likely = likely_phrases(docs, min_count, bits)
+    counted = cut_lineage(count_phrases(docs, bits, likely=likely).where((F.col("n") >= min_count) | (F.col("words") == 1)), "phrases")
     frequent = counted.where(F.col("n") >= min_count)
     # Frequent phrases whose bit is not set were not proposed: longer ones that hold them are not counted yet.
     grown = bits | phrase_bits(frequent.where(F.col("words") < LONGEST))
