@@ -148,21 +148,34 @@ def train(texts: list[np.ndarray], counts: np.ndarray, seed: int = 3) -> Attenti
         return model
 
     seen, following = windows(texts, start, end)
-    first = {name: np.zeros_like(p) for name, p in w.items()}
-    second = {name: np.zeros_like(p) for name, p in w.items()}
+    learner = Learner(model)
     order = np.empty(0, int)
     for step in range(1, STEPS + 1):
         if len(order) < BATCH:
             order = np.concatenate([order, rng.permutation(len(seen))])
         own, order = order[:BATCH], order[BATCH:]
-        rate = RATE * (1 - step / (STEPS + 1)) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-        for name, c in _gradients(model, seen[own], following[own]).items():
-            first[name] += 0.1 * (c - first[name])
-            second[name] += 0.01 * (c * c - second[name])
-            w[name] -= rate * first[name] / (np.sqrt(second[name]) + 1e-6)
+        learner.learn(seen[own], following[own], RATE * (1 - step / (STEPS + 1)))
     return model
 
 
+class Learner:
+    """Fits the weights of ``model`` to one batch of windows after the other."""
+
+    def __init__(self, model: AttentionModel) -> None:
+        self.model, self.step = model, 0
+        self.first = {name: np.zeros_like(p) for name, p in model.weights.items()}
+        self.second = {name: np.zeros_like(p) for name, p in model.weights.items()}
+
+    def learn(self, seen: np.ndarray, following: np.ndarray, rate: float) -> None:
+        self.step += 1
+        rate *= np.sqrt(1 - 0.99**self.step) / (1 - 0.9**self.step)
+        for name, c in _gradients(self.model, seen, following).items():
+            first, second = self.first[name], self.second[name]
+            first += 0.1 * (c - first)
+            second += 0.01 * (c * c - second)
+            self.model.weights[name] -= rate * first / (np.sqrt(second) + 1e-6)
+
+
 def _sum_rows(places: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
     """``n`` rows, each the sum of the ``rows`` that have its place."""
     order = np.argsort(places, kind="stable")

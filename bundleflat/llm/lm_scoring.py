@@ -1,8 +1,8 @@
 """How likely texts are to a language model of the corpus they come from.
 
 Words are counted over all documents that may be learned from.  A small self-attention model of
-subwords (:mod:`bundleflat.llm.attention_model`), trained on a bounded sample of passages, spells out
-every word in its context; how often a word occurs in the corpus adds to that.
+subwords (:mod:`bundleflat.llm.attention_model`), trained on all of these documents, spells out every
+word in its context; how often a word occurs in the corpus adds to that.
 """
 
 from __future__ import annotations
@@ -19,12 +19,14 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bundleflat.llm.attention_model import AttentionModel, train
+from bundleflat.llm.attention_model import AttentionModel, Learner, train, windows
 from bundleflat.llm.byte_bpe import RANKS_FILE, SPLIT_PATTERN, read_ranks
 from bundleflat.session import cut_lineage
 
-# The network learns from a passage of each of so many documents at most, and from so many subwords in all.
+# The network starts from a passage of each of so many documents at most, and from so many subwords in all.
 SAMPLE_DOCUMENTS, SAMPLE_SUBWORDS = 4_000, 2_000_000
+# Then it learns from every document: about so many by one copy of it, so many windows at a time, at this rate.
+DOCUMENTS_A_COPY, BATCH, RATE = 4_096, 64, 0.002
 # The most common words, of at most so many bytes, are known to every task; counts of others are joined.
 COMMON_WORDS, COMMON_BYTES = 200_000, 64
 # The part of a word's probability that comes from its count in the corpus.
@@ -165,6 +167,64 @@ class _Lexicon(dict):
         return np.array(self.ids)[np.repeat(first[numbers] - before, sizes) + np.arange(sizes.sum())], sizes
 
 
+def learn_from_all(docs: DataFrame, n_docs: int, model: AttentionModel, subwords: Subwords) -> AttentionModel:
+    """``model`` after it has learned from the whole text of each of the ``n_docs`` documents.
+
+    Copies of it learn from a share of the documents each.  The mean of their weights, by how much
+    each has seen, is the result.  Which documents share a copy follows from their ids and texts alone.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((model, subwords))
+    copies = 1 + n_docs // DOCUMENTS_A_COPY
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start, subwords = shared.value
+        own = AttentionModel(start.inputs, start.classes, start.shares, {name: w.copy() for name, w in start.weights.items()})
+        learner, lexicon, rng = Learner(own), _Lexicon(subwords, {}), np.random.default_rng(3)
+        texts, size, n_seen = [], 0, 0
+
+        def use() -> int:
+            """Learn from the waiting texts, their windows in random order; returns how many these are."""
+            lengths = np.array(list(map(len, texts)))
+            numbers = np.fromiter(map(lexicon.__getitem__, chain.from_iterable(texts)), np.int64, lengths.sum())
+            ids, sizes = lexicon.spell(numbers)
+            ends = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum(lengths)]
+            seen, following = windows(np.split(ids, ends[:-1]), own.start, own.end)
+            order = rng.permutation(len(seen))
+            for at in range(0, len(order), BATCH):
+                learner.learn(seen[order[at : at + BATCH]], following[order[at : at + BATCH]], RATE)
+            return len(seen)
+
+        for batch in batches:
+            for text in batch.column(0):
+                texts.append(words_of(text.as_py()))
+                size += len(texts[-1])
+                if size >= WORDS_AT_ONCE:
+                    n_seen += use()
+                    texts, size = [], 0
+                    if len(lexicon) > DISTINCT_AT_ONCE:
+                        lexicon = _Lexicon(subwords, {})
+        if texts:
+            n_seen += use()
+        if n_seen:
+            # The last value is one, so that its sum is what all copies have seen.
+            values = np.concatenate([*(w.reshape(-1) for w in own.weights.values()), [1]]).astype(float) * n_seen
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values)], ["place", "value"])
+
+    order = F.xxhash64("doc_id", "text")
+    dealt = docs.select("text", order.alias("h")).repartition(copies, "h").sortWithinPartitions("h").select("text")
+    # One row for each weight, whatever the number of documents.
+    sums = dealt.mapInArrow(learn, "place bigint, value double").groupBy("place").agg(F.sum("value").alias("value")).toArrow()
+    if not len(sums):
+        return model
+    total = np.empty(len(sums))
+    total[sums["place"].to_numpy()] = sums["value"].to_numpy()
+    mean, weights, at = (total[:-1] / total[-1]).astype(np.float32), {}, 0
+    for name, w in model.weights.items():
+        weights[name] = mean[at : at + w.size].reshape(w.shape)
+        at += w.size
+    return AttentionModel(model.inputs, model.classes, model.shares, weights)
+
+
 def _score_texts(texts: list[list[bytes]], model: AttentionModel, lexicon: _Lexicon, ends: int, total: int) -> Iterator[tuple]:
     """For each text its score, the common words' part of the base score and their number, and its other words."""
     lengths = np.array(list(map(len, texts)))
@@ -209,7 +269,7 @@ def score_documents(docs: DataFrame, held_out: Column, folder: str | None = None
     subwords = Subwords(folder)
     subword_counts = count_subwords(counts, subwords)
     subword_counts[-2] = n_texts
-    model = train(sample_passages(learned, subwords), subword_counts)
+    model = learn_from_all(learned, n_texts, train(sample_passages(learned, subwords), subword_counts), subwords)
     common = common_words(counts)
     shared = spark.sparkContext.broadcast((model, subwords, common, n_texts, total))
 
